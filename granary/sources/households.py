@@ -16,9 +16,10 @@ from granary.sources.tables import read_survey
 
 HOUSEHOLD_KEYS = ["menage", "grappe", "departement", "commune", "milieu", "weight"]
 
-_LATEST_FIRST = Window.partitionBy("menage").orderBy(
-    F.col("uploaded_at").desc(), F.col("submission_id").desc()
-)
+
+def _latest_first() -> Window:
+    return Window.partitionBy("menage").orderBy(
+        F.col("uploaded_at").desc(), F.col("submission_id").desc())
 
 
 def latest_per_household(raw: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def latest_per_household(raw: DataFrame) -> DataFrame:
     map-side. Exact repeats share the ordering key, so they collapse here too.
     """
     return (
-        raw.withColumn("_rn", F.row_number().over(_LATEST_FIRST))
+        raw.withColumn("_rn", F.row_number().over(_latest_first()))
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
