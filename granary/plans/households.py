@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from granary.functions import derive as d
 from granary.functions.text import repair_label
-from granary.sources.households import current_households, latest_per_household
+from granary.sources.households import current_households, latest_per_household, with_current
 from granary.sources.tables import (
     ANSWER_COLUMNS,
     COPING_COLUMNS,
@@ -275,7 +275,6 @@ def shock_and_farm_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reference SQL
-from granary.sources.households import with_current  # noqa: E402
 
 DEFINE_OUTCOMES_SQL = with_current("""
 SELECT menage,
@@ -393,3 +392,47 @@ MISSING_PROFILE_SQL = with_current(
         " FROM cur" for c in ANSWER_COLUMNS)
     + ")\nSELECT variable, pct_missing,\n"
     "  row_number() OVER (ORDER BY pct_missing DESC, variable)::INT AS rank FROM p")
+
+
+# ------------------------------------------------------------------ outcome validation
+
+
+def outcome_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Official outcome against the rebuilt consumption score: agreement, Cohen's κ
+    and the Spearman correlation of the score with the severity class."""
+    from granary.operators.inference import spearman
+
+    hh = current_households(spark, folder, ["severity"] + FOOD_COLUMNS)
+    rows = hh.select("menage", "severity",
+                     d.outcome_flag(F.col("severity"), (3, 4)).alias("y"),
+                     d.food_consumption_score().alias("fcs")).filter(F.col("y").isNotNull())
+    rows = rows.withColumn("vul", (F.col("fcs") <= 42).cast("int")).persist()
+    agg = rows.agg(F.count(F.lit(1)).alias("n"),
+                   F.avg((F.col("vul") == F.col("y")).cast("double")).alias("_po"),
+                   F.avg("y").alias("_py"), F.avg("vul").alias("_pv"))
+    chance = F.col("_py") * F.col("_pv") + (1 - F.col("_py")) * (1 - F.col("_pv"))
+    kappa = (F.col("_po") - chance) / (1 - chance)
+    pairs = rows.select(F.col("menage").alias("rid"), F.lit("fcs").alias("var_a"),
+                        F.lit("severity").alias("var_b"), F.col("fcs").alias("a"),
+                        F.col("severity").alias("b"))
+    rho = spearman(pairs).select("rho").withColumn("_k", F.lit(1))
+    return (agg.withColumn("_k", F.lit(1)).join(rho, "_k")
+            .select("n", (F.col("_po") * 100).alias("pct_agreement"), kappa.alias("kappa"),
+                    "rho"))
+
+
+def coping_index_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean coping index per outcome group and a one-sided Mann-Whitney test that it is
+    higher among insecure households."""
+    from granary.operators.inference import mann_whitney
+
+    hh = current_households(spark, folder, ["severity"] + COPING_COLUMNS)
+    rows = hh.select(d.outcome_flag(F.col("severity"), (3, 4)).alias("y"),
+                     d.coping_index().alias("value")).filter(F.col("y").isNotNull())
+    rows = rows.withColumn("variable", F.lit("rcsi"))
+    means = rows.groupBy("variable").agg(
+        F.avg(F.when(F.col("y") == 0, F.col("value"))).alias("mean_rcsi_0"),
+        F.avg(F.when(F.col("y") == 1, F.col("value"))).alias("mean_rcsi_1"))
+    mw = mann_whitney(rows, alternative="greater")
+    return mw.join(means, "variable").select("n0", "n1", "mean_rcsi_0", "mean_rcsi_1", "u",
+                                             "p_value")
