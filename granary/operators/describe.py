@@ -12,9 +12,9 @@ from granary.operators.ranking import exact_quantiles
 
 
 def unpivot_values(df: DataFrame, variables: dict[str, Column], keep: Sequence[str] = (),
-                   drop_null: bool = True) -> DataFrame:
+                   drop_null: bool = True, value_type: str = "double") -> DataFrame:
     """Long format (keep..., variable, value): one scan serves every variable."""
-    pairs = F.array(*[F.struct(F.lit(k).alias("variable"), v.cast("double").alias("value"))
+    pairs = F.array(*[F.struct(F.lit(k).alias("variable"), v.cast(value_type).alias("value"))
                       for k, v in variables.items()])
     out = df.select(*keep, F.explode(pairs).alias("_p")).select(*keep, "_p.variable",
                                                                  "_p.value")
