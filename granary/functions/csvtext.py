@@ -32,12 +32,12 @@ def csv_header(header: Column) -> Column:
     return F.transform(csv_fields(clean), lambda c: F.trim(c))
 
 
-def field(names: Column, values: Column, name: str) -> Column:
+def field(names: Column, values: Column, name: str | Column) -> Column:
     """The value of column ``name`` in a parsed line; NULL when the header lacks it
     or the line is short."""
-    pos = F.array_position(names, F.lit(name))
+    pos = F.array_position(names, F.lit(name) if isinstance(name, str) else name)
     return F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
 
 
-def has_field(names: Column, name: str) -> Column:
-    return F.array_contains(names, F.lit(name))
+def has_field(names: Column, name: str | Column) -> Column:
+    return F.array_contains(names, F.lit(name) if isinstance(name, str) else name)

@@ -111,3 +111,40 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}")
           for i in range(len(probs))])
+
+
+def order_positions(df: DataFrame, by: Sequence[str], value: str,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row per input row: (by..., i, value) with i the 1-based position of the row
+    in ascending order of ``value`` within its group (equal values take consecutive
+    positions). Built from counts per distinct value, so no group is sorted in one task.
+    """
+    by = list(by)
+    pre = prefix_sums(value_counts(df, by, value), by, value, ["cnt"], buckets)
+    first = (F.col("cnt_below") + 1).cast("long")
+    last = (F.col("cnt_below") + F.col("cnt")).cast("long")
+    return pre.select(*by, F.explode(F.sequence(first, last)).alias("i"), value)
+
+
+def kth_row(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The row at 0-based position ``k`` in the ascending order of ``order`` (earlier
+    columns first), found by narrowing one column at a time.
+
+    Each step counts the remaining candidates per distinct value of one column, takes
+    the value whose run of positions holds k and keeps only its rows, so every step is
+    one distributed aggregation and a one-row lookup; no group is sorted whole.
+    """
+    candidates = df
+    offset = k
+    for c in order:
+        counts = candidates.groupBy(c).agg(F.count(F.lit(1)).alias("cnt")).withColumn(
+            "_all", F.lit(1))
+        pre = prefix_sums(counts, ["_all"], c, ["cnt"])
+        hit = pre.filter((F.col("cnt_below") <= offset)
+                         & (F.col("cnt_below") + F.col("cnt") > offset)).select(
+            c, "cnt_below").first()
+        if hit is None:
+            return df.limit(0)
+        offset -= int(hit["cnt_below"])
+        candidates = candidates.filter(F.col(c) == F.lit(hit[c]))
+    return candidates.limit(1)

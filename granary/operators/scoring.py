@@ -103,6 +103,28 @@ def align_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
     return parsed.select(*keep, *passthrough, *cols)
 
 
+def align_uploads_long(uploads: DataFrame, bundle: Bundle) -> DataFrame:
+    """(upload_id, line_no, term, value): the aligned features of :func:`align_uploads`
+    as one row per line and term, from one generic expression over the bundle's terms
+    (each line is paired with the bundle's fixed list of terms by ``explode``)."""
+    terms = F.array(*[F.struct(F.lit(t.name).alias("term"), F.lit(t.group).cast("string")
+                               .alias("grp"), F.lit(t.level).cast("string").alias("level"),
+                               F.lit(t.default).cast("double").alias("default"))
+                      for t in bundle.terms])
+    parsed = uploads.select("upload_id", "line_no",
+                            csv_header(F.col("header")).alias("_names"),
+                            csv_fields(F.col("line")).alias("_values"),
+                            F.explode(terms).alias("_t"))
+    names, values, t = F.col("_names"), F.col("_values"), F.col("_t")
+    numeric = F.coalesce(_number(field(names, values, t["term"])), t["default"])
+    cat = category(F.coalesce(field(names, values, t["grp"]), F.lit("")))
+    dummy = F.when(has_field(names, t["grp"]),
+                   F.coalesce((cat == t["level"]).cast("double"), F.lit(0.0))
+                   ).otherwise(t["default"])
+    value = F.when(t["grp"].isNull(), numeric).otherwise(dummy)
+    return parsed.select("upload_id", "line_no", t["term"].alias("term"), value.alias("value"))
+
+
 NATURAL_LOG_FIELDS = ("log_depenses_alim", "log_revenu")
 
 

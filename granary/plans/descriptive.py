@@ -176,3 +176,35 @@ INCOME_DENSITY_SQL = with_current(_INCOME_CTE + """
 SELECT point, gx AS x,
   sum(exp(-0.5*power((gx - x)/h, 2))) / sqrt(2*pi()) / (n*h) AS density
 FROM g, r, s GROUP BY point, gx, n, h""")
+
+
+# ------------------------------------------------------------------ normality
+
+
+def qq_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal QQ points of standardised log income: the i-th smallest z against
+    Φ⁻¹(i/(n+1)), with positions from distributed prefix counts."""
+    from granary.functions.distributions import norm_ppf
+    from granary.operators.ranking import order_positions
+
+    x = _income(spark, folder).select(F.lit(1).alias("_k"), "x")
+    stats = x.groupBy("_k").agg(F.avg("x").alias("_m"), F.stddev_samp("x").alias("_s"),
+                                F.count(F.lit(1)).alias("_n"))
+    pos = order_positions(x, ["_k"], "x").join(F.broadcast(stats), "_k")
+    return pos.select("i", norm_ppf(F.col("i") / (F.col("_n") + 1)).alias("theoretical"),
+                      ((F.col("x") - F.col("_m")) / F.col("_s")).alias("sample"))
+
+
+SHAPIRO_COLUMNS = ["q1_02", "q1_08_tcalculate", "q5_03_1_1", "q6_08_1", "q2_04"]
+
+
+def shapiro_wilk(spark: SparkSession, folder: str, max_n: int = 5000,
+                 seed: int = 42) -> DataFrame:
+    """Shapiro-Wilk W and p per numeric answer on a seeded sample of at most ``max_n``
+    values: the rows with the smallest seeded hash of (household, variable). The sample
+    size is the test's own limit; each sample is tested in one pandas call."""
+    from granary.operators.normality import shapiro_wilk as sw
+
+    hh = current_households(spark, folder, SHAPIRO_COLUMNS)
+    long = ds.unpivot_values(hh, {v: F.col(v) for v in SHAPIRO_COLUMNS}, keep=["menage"])
+    return sw(long, max_n=max_n, seed=seed)

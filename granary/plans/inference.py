@@ -220,3 +220,33 @@ def generalized_vif(spark: SparkSession, folder: str) -> DataFrame:
                            T.StructField("gvif", T.DoubleType()),
                            T.StructField("adjusted", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
+
+
+BOX_TIDWELL_COLUMNS = ["q1_02", "q1_08_tcalculate", "q6_08_1"]
+
+
+def box_tidwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Linearity in the logit: for each positive predictor x, refit the logit of y on
+    all predictors plus x'·ln x' (x' = max(x, 1e-6), shifted by 1 when any x ≤ 0) and
+    report the Wald test of the added term. Fits are MLlib binomial GLMs (IRLS)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    rows = outcome_rows(spark, folder, BOX_TIDWELL_COLUMNS).dropna(
+        subset=BOX_TIDWELL_COLUMNS).persist()
+    shifts = rows.agg(*[F.min(c).alias(c) for c in BOX_TIDWELL_COLUMNS]).first()
+    out = []
+    for c in BOX_TIDWELL_COLUMNS:
+        xp = F.greatest(F.col(c), F.lit(1e-6)) + (1.0 if shifts[c] <= 0 else 0.0)
+        data = rows.withColumn("_bt", xp * F.log(xp)).withColumn("label", F.col("y").cast(
+            "double"))
+        data = VectorAssembler(inputCols=BOX_TIDWELL_COLUMNS + ["_bt"],
+                               outputCol="features").transform(data)
+        glm = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=50,
+                                          featuresCol="features", labelCol="label")
+        model = glm.fit(data)
+        coef = float(model.coefficients[len(BOX_TIDWELL_COLUMNS)])
+        p = float(model.summary.pValues[len(BOX_TIDWELL_COLUMNS)])
+        out.append((c, coef, p, p < 0.05))
+    return spark.createDataFrame(out, "variable string, coefficient double, p_value double, "
+                                      "nonlinear boolean")

@@ -276,3 +276,26 @@ def adjusted_odds_ratios(spark: SparkSession, folder: str, seed: int = 42) -> Da
                       F.exp(F.col("beta") - 1.959963984540054 * F.col("se")).alias("ci_low"),
                       F.exp(F.col("beta") + 1.959963984540054 * F.col("se")).alias("ci_high"),
                       p.alias("p_value")).withColumn("signif", F.col("p_value") < 0.05)
+
+
+def scoring_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring input template frozen from the analytic table: one row per input
+    column in model order (numeric predictors, then categorical ones) with its median
+    default, or its levels and reference level (first in sort order)."""
+    from granary.operators.describe import unpivot_values
+    from granary.operators.ranking import exact_quantiles
+
+    table = derive_analytic_table(spark, folder).persist()
+    long = unpivot_values(table, {c: F.col(c) for c in NUMERIC})
+    med = exact_quantiles(long, ["variable"], "value", [0.5]).select(
+        F.col("variable").alias("column"), F.col("q0").alias("default"))
+    levels = table.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL])
+    cats = levels.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("levels")) for c in CATEGORICAL]))
+        .alias("_c")).select("_c.column", "_c.levels")
+    order = spark.createDataFrame(
+        [(i + 1, c, "numeric" if c in NUMERIC else "categorical")
+         for i, c in enumerate(NUMERIC + CATEGORICAL)], "position int, column string, kind string")
+    return (order.join(med, "column", "left").join(cats, "column", "left")
+            .select("position", "column", "kind", "default", "levels",
+                    F.col("levels")[0].alias("reference")))

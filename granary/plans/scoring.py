@@ -73,22 +73,16 @@ def score_form_requests(spark: SparkSession, folder: str, version: str = "v1") -
 
 
 def linear_attributions(spark: SparkSession, folder: str, version: str = "v1") -> DataFrame:
-    """phi = coefficient × (x − mean x) per line and term; the means come from one
-    aggregation over all aligned lines."""
+    """phi = coefficient × (x − mean x) per line and term; the per-term means come from
+    one aggregation over all aligned lines and join back as a table sized by the bundle."""
     bundle = sc.load_bundle(spark, folder, version)
-    aligned = sc.align_uploads(upload_lines(spark, folder), bundle)
-    names = [t.name for t in bundle.terms]
-    means = aligned.agg(*[F.avg(n).alias(n) for n in names]).withColumn("_k", F.lit(1))
-    coef = {t.name: t.coefficient for t in bundle.terms}
-    long = aligned.select("upload_id", "line_no", F.lit(1).alias("_k"), F.explode(F.array(*[
-        F.struct(F.lit(n).alias("term"), F.col(n).alias("value")) for n in names])).alias("_t"))
-    mean_long = means.select("_k", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("term"), F.col(n).alias("mean"),
-                 F.lit(coef[n]).alias("coefficient")) for n in names])).alias("_m"))
-    joined = long.select("upload_id", "line_no", "_t.*").join(
-        F.broadcast(mean_long.select("_m.*")), "term")
-    return joined.select("upload_id", "line_no", "term", "value",
-                         (F.col("coefficient") * (F.col("value") - F.col("mean"))).alias("phi"))
+    long = sc.align_uploads_long(upload_lines(spark, folder), bundle)
+    coef = spark.createDataFrame([(t.name, t.coefficient) for t in bundle.terms],
+                                 "term string, coefficient double")
+    means = long.groupBy("term").agg(F.avg("value").alias("_mean")).join(coef, "term")
+    return long.join(F.broadcast(means), "term").select(
+        "upload_id", "line_no", "term", "value",
+        (F.col("coefficient") * (F.col("value") - F.col("_mean"))).alias("phi"))
 
 
 def significant_factors(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
