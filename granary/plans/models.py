@@ -24,13 +24,16 @@ from granary.operators.ranking import prefix_sums
 from granary.plans.analytic import CATEGORICAL, NUMERIC, derive_analytic_table
 
 TRAIN_SHARE = 0.7
+# Severity classes counted as insecure under each outcome definition.
+OUTCOME_CODES = {"y": (3, 4), "y_strict": (4,), "y_large": (2, 3, 4)}
 
 
 def _order_key(seed: int) -> F.Column:
     return F.xxhash64(F.col("menage"), F.lit(seed))
 
 
-def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def stratified_split(spark: SparkSession, folder: str, seed: int = 42,
+                     outcome: str = "y") -> DataFrame:
     """'train' / 'calibration' / 'holdout' per household, stratified by outcome.
 
     Within each outcome class households are ordered by a seeded hash of their number
@@ -41,7 +44,7 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     from granary.sources.households import current_households
 
     hh = current_households(spark, folder, ["severity"]).select(
-        "menage", outcome_flag(F.col("severity"), (3, 4)).alias("y")).filter(
+        "menage", outcome_flag(F.col("severity"), OUTCOME_CODES[outcome]).alias("y")).filter(
         F.col("y").isNotNull())
     keyed = hh.withColumn("_key", _order_key(seed))
     counts = keyed.groupBy("y", "_key").agg(F.count(F.lit(1)).alias("cnt"))
@@ -56,11 +59,12 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     return ranked.select("menage", F.col("y").cast("int").alias("y"), split.alias("split"))
 
 
-def training_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def training_weights(spark: SparkSession, folder: str, seed: int = 42,
+                     outcome: str = "y") -> DataFrame:
     """Normalised survey weights and the balanced and boosting variants."""
     from granary.sources.households import current_households
 
-    train = stratified_split(spark, folder, seed).filter(F.col("split") == "train")
+    train = stratified_split(spark, folder, seed, outcome).filter(F.col("split") == "train")
     w = current_households(spark, folder).select("menage", "weight").filter(
         F.col("weight").isNotNull())
     rows = train.join(w, "menage")
@@ -76,7 +80,8 @@ def training_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
                          boost.alias("boost"))
 
 
-def group_folds(spark: SparkSession, folder: str, k: int = 10, seed: int = 42) -> DataFrame:
+def group_folds(spark: SparkSession, folder: str, k: int = 10, seed: int = 42,
+                outcome: str = "y") -> DataFrame:
     """Clusters dealt round-robin to k folds by size (largest first, ties by cluster).
 
     A cluster's rank = clusters with more households + clusters of equal size with a
@@ -84,7 +89,7 @@ def group_folds(spark: SparkSession, folder: str, k: int = 10, seed: int = 42) -
     """
     from granary.sources.households import current_households
 
-    train = stratified_split(spark, folder, seed).filter(F.col("split") == "train")
+    train = stratified_split(spark, folder, seed, outcome).filter(F.col("split") == "train")
     rows = train.join(current_households(spark, folder).select("menage", "grappe"), "menage")
     sizes = rows.groupBy("grappe").agg(F.count(F.lit(1)).alias("size"))
     by_size = sizes.groupBy("size").agg(F.count(F.lit(1)).alias("cnt")).withColumn(
@@ -119,13 +124,14 @@ def design_matrix(table: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     return table.select(*[c for c in table.columns if c not in CATEGORICAL], *dummies)
 
 
-def training_frame(spark: SparkSession, folder: str, seed: int = 42):
-    """(rows with split, weights and features, feature names)."""
-    table = derive_analytic_table(spark, folder).drop("y").persist()
+def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: str = "y"):
+    """(rows with split, weights and features, feature names); ``y`` is the chosen
+    outcome."""
+    table = derive_analytic_table(spark, folder).drop(*OUTCOME_CODES).persist()
     levels = category_levels(table)
     names = feature_names(levels)
-    split = stratified_split(spark, folder, seed)
-    weights = training_weights(spark, folder, seed)
+    split = stratified_split(spark, folder, seed, outcome)
+    weights = training_weights(spark, folder, seed, outcome)
     design = design_matrix(table, levels).join(split, "menage").join(weights, "menage", "left")
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(design)
     return assembled.withColumn("label", F.col("y").cast("double")).persist(), names
@@ -140,26 +146,30 @@ BOOSTING_SETTINGS = {"maxIter": 500, "maxDepth": 5, "stepSize": 0.01, "subsampli
                      "featureSubsetStrategy": "0.7"}
 
 
+def boosted_model(frame: DataFrame, seed: int = 42, settings=None):
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="boost",
+                        lossType="logistic", seed=seed, **(settings or BOOSTING_SETTINGS))
+    return gbt.fit(frame.filter((F.col("split") == "train") & F.col("boost").isNotNull()))
+
+
 def fit_boosted_trees(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     frame, _ = training_frame(spark, folder, seed)
-    frame = frame.persist()
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="boost",
-                        lossType="logistic", seed=seed, **BOOSTING_SETTINGS)
-    model = gbt.fit(frame.filter((F.col("split") == "train") & F.col("boost").isNotNull()))
-    return _holdout_scores(model, frame)
+    return _holdout_scores(boosted_model(frame, seed), frame)
 
 
 FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 8, "minInstancesPerNode": 5,
                    "featureSubsetStrategy": "sqrt"}
 
 
+def forest_model(frame: DataFrame, seed: int = 42, settings=None):
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="balanced",
+                                seed=seed, **(settings or FOREST_SETTINGS))
+    return rf.fit(frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull()))
+
+
 def fit_random_forest(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     frame, _ = training_frame(spark, folder, seed)
-    frame = frame.persist()
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="balanced",
-                                seed=seed, **FOREST_SETTINGS)
-    model = rf.fit(frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull()))
-    return _holdout_scores(model, frame)
+    return _holdout_scores(forest_model(frame, seed), frame)
 
 
 L1_RATIOS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
@@ -179,18 +189,21 @@ def _standardized(frame: DataFrame, names: list[str], rows: DataFrame) -> DataFr
     return VectorAssembler(inputCols=names, outputCol="features").transform(out)
 
 
-def fit_elastic_net(spark: SparkSession, folder: str, seed: int = 42,
-                    folds: int = 10) -> DataFrame:
-    """Class-balanced elastic-net logit on standardised features, chosen by grouped
-    cross-validated AUROC over L1 ratio × C, refitted on all training rows.
+def elastic_net_search(spark: SparkSession, folder: str, frame: DataFrame,
+                       names: list[str], seed: int = 42, folds: int = 10,
+                       outcome: str = "y"):
+    """Grouped cross-validated search over L1 ratio × C, refitted on all training rows.
 
-    C maps to MLlib's regParam as 1 / (C · Σw): MLlib minimises the weighted mean loss
-    plus the penalty, the C-form the summed loss times C plus the penalty.
+    Features are standardised with the training rows' population SD; C maps to MLlib's
+    regParam as 1 / (C · Σw), since MLlib minimises the weighted mean loss plus the
+    penalty and the C-form minimises C times the summed loss plus the penalty.
+    Returns (model, standardised frame, l1 ratio, C, mean fold AUROC).
     """
-    frame, names = training_frame(spark, folder, seed)
-    train = frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull()).join(
-        group_folds(spark, folder, folds, seed).select("menage", "fold"), "menage")
-    train = _standardized(train, names, train).persist()
+    train_rows = frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull())
+    std = _standardized(frame, names, train_rows).persist()
+    train = std.filter((F.col("split") == "train") & F.col("balanced").isNotNull()).join(
+        group_folds(spark, folder, folds, seed, outcome).select("menage", "fold"),
+        "menage").persist()
     total_w = train.agg(F.sum("balanced")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="balanced",
                             standardization=False, maxIter=100)
@@ -198,20 +211,26 @@ def fit_elastic_net(spark: SparkSession, folder: str, seed: int = 42,
             .addGrid(lr.regParam, [1.0 / (c * total_w) for c in C_VALUES]).build())
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, foldCol="fold",
                         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
-                        parallelism=8, seed=seed)
+                        numFolds=folds, parallelism=8, seed=seed)
     fitted = cv.fit(train)
     best = int(np.argmax(fitted.avgMetrics))
     params = grid[best]
-    l1 = params[lr.elasticNetParam]
     c = 1.0 / (params[lr.regParam] * total_w)
-    model = fitted.bestModel
+    return (fitted.bestModel, std, float(params[lr.elasticNetParam]), float(c),
+            float(fitted.avgMetrics[best]))
+
+
+def fit_elastic_net(spark: SparkSession, folder: str, seed: int = 42,
+                    folds: int = 10) -> DataFrame:
+    """Class-balanced elastic-net logit on standardised features: coefficients on the
+    standardised scale with the chosen settings."""
+    frame, names = training_frame(spark, folder, seed)
+    model, _, l1, c, auc = elastic_net_search(spark, folder, frame, names, seed, folds)
     rows = [("intercept", float(model.intercept))] + [
         (n, float(v)) for n, v in zip(names, model.coefficients.toArray())]
-    schema = "term string, coefficient double"
-    out = spark.createDataFrame(rows, schema)
-    return out.select("term", "coefficient", F.lit(float(l1)).alias("l1_ratio"),
-                      F.lit(float(c)).alias("c"),
-                      F.lit(float(fitted.avgMetrics[best])).alias("cv_auroc"))
+    out = spark.createDataFrame(rows, "term string, coefficient double")
+    return out.select("term", "coefficient", F.lit(l1).alias("l1_ratio"), F.lit(c).alias("c"),
+                      F.lit(auc).alias("cv_auroc"))
 
 
 # ------------------------------------------------------------------ weighted logit
