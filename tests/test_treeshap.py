@@ -1,0 +1,92 @@
+"""Tree Shapley attributions against subset enumeration and the model's own margin."""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
+
+from granary.operators.treeshap import attribute, ensemble_nodes, leaf_paths, shapley_values
+
+
+def _expected(nodes, x, subset) -> float:
+    """E[tree | x_S] following x on features in S and the cover elsewhere."""
+    def walk(node_id):
+        n = nodes[node_id]
+        if n["left"] < 0:
+            return n["prediction"]
+        left, right = nodes[n["left"]], nodes[n["right"]]
+        if n["feature"] in subset:
+            return walk(n["left"] if x[n["feature"]] <= n["threshold"] else n["right"])
+        return (left["cover"] * walk(n["left"]) + right["cover"] * walk(n["right"])) / n["cover"]
+    return walk(0)
+
+
+def _brute_shapley(node_table, weights, x, m, scale):
+    trees = {t: {int(r["id"]): r for r in part.to_dict("records")}
+             for t, part in node_table.groupby("tree")}
+
+    def value(subset):
+        return sum(scale * weights[t] * _expected(nodes, x, subset) for t, nodes in trees.items())
+
+    phi = np.zeros(m)
+    for i in range(m):
+        others = [j for j in range(m) if j != i]
+        for size in range(m):
+            for s in itertools.combinations(others, size):
+                w = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
+                phi[i] += w * (value(set(s) | {i}) - value(set(s)))
+    return phi, value(set())
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, tmp_path_factory):
+    # made-up rows: four features, one of them constant, with repeated values
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4))
+    x[:, 2] = 1.0
+    x[:40, 0] = 0.5
+    logit = 1.2 * x[:, 0] - 0.8 * x[:, 1] * (x[:, 3] > 0) + 0.3
+    y = (rng.random(300) < 1 / (1 + np.exp(-logit))).astype(float)
+    w = 0.5 + rng.random(300)
+    rows = [(i, Vectors.dense(r), float(lbl), float(ww))
+            for i, (r, lbl, ww) in enumerate(zip(x, y, w))]
+    df = spark.createDataFrame(rows, ["menage", "features", "label", "w"])
+    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, weightCol="w",
+                          subsamplingRate=0.8, seed=3).fit(df)
+    path = str(tmp_path_factory.mktemp("gbt") / "model")
+    model.write().save(path)
+    nodes = ensemble_nodes(spark.read.parquet(f"{path}/data"))
+    return df, model, nodes, x
+
+
+def test_shapley_matches_enumeration(fitted):
+    _, model, nodes, x = fitted
+    weights = list(model.treeWeights)
+    paths = leaf_paths(nodes, weights, scale=2.0)
+    got = shapley_values(x[:25], paths, 4)
+    for row, phi in zip(x[:25], got):
+        want, base = _brute_shapley(nodes, weights, row, 4, 2.0)
+        assert np.allclose(phi, want, atol=1e-10)
+        assert math.isclose(paths.base, base, abs_tol=1e-10)
+    assert np.allclose(got[:, 2], 0.0)
+
+
+def test_attributions_add_up_to_log_odds(spark, fitted):
+    df, model, nodes, _ = fitted
+    paths = leaf_paths(nodes, list(model.treeWeights), scale=2.0)
+    rows = df.select("menage", vector_to_array("features").alias("x"))
+    sums = attribute(rows, paths, ["a", "b", "c", "d"]).groupBy("menage").agg(
+        (F.sum("phi") + F.first("base")).alias("total"))
+    margin = model.transform(df).select(
+        "menage", (2 * vector_to_array("rawPrediction")[1]).alias("log_odds"))
+    joined = sums.join(margin, "menage").collect()
+    assert len(joined) == 300
+    for r in joined:
+        assert math.isclose(r["total"], r["log_odds"], abs_tol=1e-9)
