@@ -103,3 +103,12 @@ def tree_attributions(spark: SparkSession, folder: str, seed: int = 42) -> DataF
     paths = leaf_paths(nodes, list(model.treeWeights), scale=2.0)
     rows, names = household_features(spark, folder)
     return attribute(rows, paths, names)
+
+
+def tree_attribution_importance(spark: SparkSession, folder: str, top: int = 15,
+                                seed: int = 42) -> DataFrame:
+    """Features of the boosted model ranked by mean |phi| over all households, with the
+    direction of effect; the tree counterpart of the linear bundle's ranking."""
+    tree = tree_attributions(spark, folder, seed).select(
+        F.col("feature").alias("term"), "value", "phi")
+    return importance(tree, top)
