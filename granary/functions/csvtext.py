@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+_FIELD = '(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:

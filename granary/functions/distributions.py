@@ -119,4 +119,4 @@ def expit(x: Column) -> Column:
 
 
 def logit(p: Column) -> Column:
-    return F.log(p / (F.lit(1.0) - p))
+    return F.log(F.try_divide(p, F.lit(1.0) - p))

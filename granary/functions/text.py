@@ -1,12 +1,13 @@
-"""Text repair and name normalisation as native expressions."""
+"""Text repair and name normalisation."""
 
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _LATIN1_ONLY = "^[\\x{0000}-\\x{00FF}]*$"
 _EDGE_SPACE = "^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$"
@@ -32,45 +33,18 @@ def repair_label(c: Column) -> Column:
     return strip_spaces(repair_text(c))
 
 
-@lru_cache(maxsize=1)
-def _ascii_folding() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Characters whose compatibility decomposition keeps 0 or 1 ASCII characters
-    (translate table) and those that keep several (explicit replacements).
-
-    Derived from ``unicodedata`` over the Latin, Greek-free letter blocks and the
-    punctuation and letterlike ranges that survey names use.
-    """
-    src, dst, multi = [], [], []
-    ranges = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x2070), (0x2100, 0x2190),
-              (0xFB00, 0xFB07)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            kept = "".join(x for x in unicodedata.normalize("NFKD", ch) if ord(x) < 128)
-            if len(kept) > 1:
-                multi.append((ch, kept))
-            elif kept != ch:
-                src.append(ch)
-                dst.append(kept)
-    # translate deletes source characters beyond the end of the replacement string,
-    # so characters that vanish go last.
-    pairs = sorted(zip(src, dst), key=lambda p: p[1] == "")
-    from_chars = "".join(p[0] for p in pairs)
-    to_chars = "".join(p[1] for p in pairs if p[1])
-    return from_chars, to_chars, tuple(multi)
+@F.pandas_udf(StringType())
+def _ascii(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: unicodedata.normalize("NFKD", s).encode("ascii", "ignore").decode(),
+                     na_action="ignore")
 
 
 def normalize_name(c: Column) -> Column:
     """NFKD, delete non-ASCII, lower-case, non-alphanumeric runs to one space, trim.
 
-    'Sèmè-Kpodji' → 'seme kpodji'; "N'Dali" → 'n dali'.
+    'Sèmè-Kpodji' → 'seme kpodji'; "N'Dali" → 'n dali'. For names of areas, which are few:
+    Spark has no function for the decomposition. A name without any letter gives NULL, so
+    such names match nothing.
     """
-    from_chars, to_chars, multi = _ascii_folding()
-    out = c
-    for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.translate(out, from_chars, to_chars)
-    out = F.regexp_replace(out, "[^\\x{0000}-\\x{007F}]", "")
-    out = F.lower(out)
-    out = F.regexp_replace(out, "[^a-z0-9]+", " ")
-    return F.trim(out)
+    out = F.trim(F.regexp_replace(F.lower(_ascii(c)), "[^a-z0-9]+", " "))
+    return F.when(out != "", out)

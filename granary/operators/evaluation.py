@@ -26,26 +26,26 @@ def score_counts(scored: DataFrame, by: tuple[str, ...] = ("model",)) -> DataFra
     return pre.select(
         *by, "score", "n_pos", "n_neg", "n_pos_below", "n_neg_below", "n_pos_total",
         "n_neg_total",
-        ((F.col("n_neg_below") + 0.5 * F.col("n_neg")) / F.col("n_neg_total")).alias("v1"),
-        ((F.col("n_pos_total") - F.col("n_pos_below") - 0.5 * F.col("n_pos"))
-         / F.col("n_pos_total")).alias("v0"))
+        F.try_divide(F.col("n_neg_below") + 0.5 * F.col("n_neg"), "n_neg_total").alias("v1"),
+        F.try_divide(F.col("n_pos_total") - F.col("n_pos_below") - 0.5 * F.col("n_pos"),
+                     "n_pos_total").alias("v0"))
 
 
 def auroc_delong(counts: DataFrame, by: tuple[str, ...] = ("model",)) -> DataFrame:
     """AUROC with the DeLong standard error and a 95 % interval clipped to [0, 1]."""
     auc = counts.groupBy(*by).agg(
-        (F.sum(F.col("n_pos") * F.col("v1")) / F.first("n_pos_total")).alias("auroc"),
+        F.try_divide(F.sum(F.col("n_pos") * F.col("v1")), F.first("n_pos_total")).alias("auroc"),
         F.first("n_pos_total").alias("m"), F.first("n_neg_total").alias("n"))
     spread = counts.join(F.broadcast(auc), on=list(by)).groupBy(*by).agg(
         F.first("auroc").alias("auroc"), F.first("m").alias("m"), F.first("n").alias("n"),
         F.sum(F.col("n_pos") * (F.col("v1") - F.col("auroc")) ** 2).alias("_s1"),
         F.sum(F.col("n_neg") * (F.col("v0") - F.col("auroc")) ** 2).alias("_s0"))
-    se = F.sqrt(F.col("_s1") / (F.col("m") - 1) / F.col("m")
-                + F.col("_s0") / (F.col("n") - 1) / F.col("n"))
+    se = F.sqrt(F.try_divide("_s1", (F.col("m") - 1) * F.col("m"))
+                + F.try_divide("_s0", (F.col("n") - 1) * F.col("n")))
     return spread.select(*by, "auroc", se.alias("se")).select(
         *by, "auroc", "se",
-        F.greatest(F.lit(0.0), F.col("auroc") - 1.959963984540054 * F.col("se")).alias("ci_low"),
-        F.least(F.lit(1.0), F.col("auroc") + 1.959963984540054 * F.col("se")).alias("ci_high"))
+        F.greatest(F.lit(0.0), F.col("auroc") - 1.96 * F.col("se")).alias("ci_low"),
+        F.least(F.lit(1.0), F.col("auroc") + 1.96 * F.col("se")).alias("ci_high"))
 
 
 def roc_points(counts: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def roc_points(counts: DataFrame) -> DataFrame:
     origin with a NULL threshold."""
     pts = counts.select(
         "model", F.col("score").alias("threshold"),
-        ((F.col("n_neg_total") - F.col("n_neg_below")) / F.col("n_neg_total")).alias("fpr"),
-        ((F.col("n_pos_total") - F.col("n_pos_below")) / F.col("n_pos_total")).alias("tpr"))
+        F.try_divide(F.col("n_neg_total") - F.col("n_neg_below"), "n_neg_total").alias("fpr"),
+        F.try_divide(F.col("n_pos_total") - F.col("n_pos_below"), "n_pos_total").alias("tpr"))
     origin = counts.select("model").distinct().select(
         "model", F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
@@ -91,7 +91,7 @@ def delong_paired(scored: DataFrame) -> DataFrame:
         F.var_samp(F.when(F.col("y") == 1, F.col("_d1"))).alias("_var1"),
         F.var_samp(F.when(F.col("y") == 0, F.col("_d0"))).alias("_var0"),
         F.sum(F.col("y")).alias("m"), F.sum(1 - F.col("y")).alias("n"))
-    var = F.col("_var1") / F.col("m") + F.col("_var0") / F.col("n")
+    var = F.try_divide("_var1", "m") + F.try_divide("_var0", "n")
     z = F.when(var <= 0, F.lit(0.0)).otherwise(F.col("diff") / F.sqrt(var))
     return stats.select("model_a", "model_b", "diff", z.alias("z")).withColumn(
         "p_value", norm_two_sided(F.col("z")))
@@ -127,9 +127,9 @@ def pseudo_r2(scored: DataFrame, eps: float = 1e-6) -> DataFrame:
                         + (1 - F.col("ybar")) * F.log(1 - F.col("ybar")))
     out = agg.withColumn("ll0", ll0)
     cs = 1 - F.exp(2 * (F.col("ll0") - F.col("ll")) / F.col("n"))
-    return out.select("model", (1 - F.col("ll") / F.col("ll0")).alias("mcfadden"),
+    return out.select("model", (1 - F.try_divide("ll", "ll0")).alias("mcfadden"),
                       cs.alias("cox_snell"),
-                      (cs / (1 - F.exp(2 * F.col("ll0") / F.col("n")))).alias("nagelkerke"))
+                      F.try_divide(cs, 1 - F.exp(2 * F.col("ll0") / F.col("n"))).alias("nagelkerke"))
 
 
 def quantile_bins(scored: DataFrame, groups: int = 10) -> DataFrame:
@@ -154,7 +154,7 @@ def calibration_table(scored: DataFrame, groups: int = 10) -> DataFrame:
 def hosmer_lemeshow(scored: DataFrame, groups: int = 10) -> DataFrame:
     cells = quantile_bins(scored, groups).groupBy("model", "bin").agg(
         F.sum("y").alias("o"), F.sum("score").alias("e"), F.count(F.lit(1)).alias("nb"))
-    term = (F.col("o") - F.col("e")) ** 2 / (F.col("e") * (1 - F.col("e") / F.col("nb")))
+    term = F.try_divide((F.col("o") - F.col("e")) ** 2, F.col("e") * (1 - F.col("e") / F.col("nb")))
     out = cells.groupBy("model").agg(F.sum(term).alias("hl"),
                                       (F.count(F.lit(1)) - 2).cast("int").alias("df"))
     return out.withColumn("p_value", chi2_sf(F.col("hl"), F.col("df").cast("double")))

@@ -11,8 +11,10 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from granary.functions.distributions import (
     chi2_sf,
@@ -45,12 +47,12 @@ def mann_whitney(long: DataFrame, by: Sequence[str] = ("variable",),
     n0 = n - n1
     u = F.col("_r1") - n1 * (n1 + 1) / 2.0
     mu = n0 * n1 / 2.0
-    sigma = F.sqrt(n0 * n1 / 12.0 * ((n + 1) - F.col("_tie") / (n * (n - 1))))
+    sigma = F.sqrt(n0 * n1 / 12.0 * ((n + 1) - F.try_divide("_tie", n * (n - 1))))
     if alternative == "greater":
-        z = (u - mu - 0.5) / sigma
+        z = F.try_divide(u - mu - 0.5, sigma)
         p = norm_sf(z)
     else:
-        z = (F.abs(u - mu) - 0.5) / sigma
+        z = F.try_divide(F.abs(u - mu) - 0.5, sigma)
         p = F.least(F.lit(1.0), F.lit(2.0) * norm_sf(z))
     return agg.select(*by, n0.cast("bigint").alias("n0"), n1.cast("bigint").alias("n1"),
                       u.alias("u"), z.alias("z"), p.alias("p_value"),
@@ -68,9 +70,10 @@ def spearman(pairs: DataFrame, by: Sequence[str] = ("var_a", "var_b")) -> DataFr
             *by, F.col("value").alias(side), F.col("rank").alias(f"rank_{side}"))
         out = out.join(ranks, on=by + [side], how="inner")
     agg = out.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                               F.corr("rank_a", "rank_b").alias("rho"))
+                               F.try_divide(F.covar_pop("rank_a", "rank_b"),
+                                             F.stddev_pop("rank_a") * F.stddev_pop("rank_b")).alias("rho"))
     n, rho = F.col("n"), F.col("rho")
-    t = rho * F.sqrt((n - 2) / (F.lit(1.0) - rho * rho))
+    t = rho * F.sqrt(F.try_divide(n - 2, F.lit(1.0) - rho * rho))
     return agg.select(*by, n.cast("bigint").alias("n"), rho.alias("rho"),
                       F.when(F.abs(rho) >= 1, F.lit(0.0))
                       .otherwise(t_two_sided(t, (n - 2).cast("double"))).alias("p_value"))
@@ -96,11 +99,12 @@ def t_tests(long: DataFrame, by: Sequence[str] = ("variable",)) -> DataFrame:
     m = group_moments(long, by)
     n0, n1, v0, v1 = F.col("n0"), F.col("n1"), F.col("v0"), F.col("v1")
     diff = F.col("mean_1") - F.col("mean_0")
-    pooled = ((n0 - 1) * v0 + (n1 - 1) * v1) / (n0 + n1 - 2)
-    t_s = diff / F.sqrt(pooled * (F.lit(1.0) / n0 + F.lit(1.0) / n1))
-    se2 = v0 / n0 + v1 / n1
-    t_w = diff / F.sqrt(se2)
-    df_w = se2 * se2 / ((v0 / n0) ** 2 / (n0 - 1) + (v1 / n1) ** 2 / (n1 - 1))
+    pooled = F.try_divide((n0 - 1) * v0 + (n1 - 1) * v1, n0 + n1 - 2)
+    t_s = F.try_divide(diff, F.sqrt(pooled * (F.try_divide(F.lit(1.0), n0) + F.try_divide(F.lit(1.0), n1))))
+    s0, s1 = F.try_divide(v0, n0), F.try_divide(v1, n1)
+    se2 = s0 + s1
+    t_w = F.try_divide(diff, F.sqrt(se2))
+    df_w = F.try_divide(se2 * se2, F.try_divide(s0 ** 2, n0 - 1) + F.try_divide(s1 ** 2, n1 - 1))
     return m.select(*by, diff.alias("diff"), t_s.alias("t_student"),
                     t_two_sided(t_s, (n0 + n1 - 2).cast("double")).alias("p_student"),
                     t_w.alias("t_welch"), df_w.alias("df_welch"),
@@ -125,7 +129,7 @@ def levene(long: DataFrame, by: Sequence[str] = ("variable",)) -> DataFrame:
         F.sum(F.col("_n") * F.pow(F.col("_m") - F.col("_grand"), 2)).alias("_between"))
     out = tot.join(between, on=by)
     k, N = F.col("k").cast("double"), F.col("N").cast("double")
-    f = (F.col("_between") / (k - 1)) / (F.col("_within") / (N - k))
+    f = F.try_divide(F.try_divide("_between", k - 1), F.try_divide("_within", N - k))
     return out.select(*by, f.alias("f"), f_sf(f, k - 1, N - k).alias("p_value"))
 
 
@@ -157,13 +161,47 @@ def _smirnov_terms(spark: SparkSession, stats: DataFrame, by: Sequence[str]) ->
         *by, (F.col("d") * F.col("_s")).alias("_bt"))
 
 
+def two_sided_ks(n: int, d: float) -> float:
+    """Exact P(D >= d) of the two-sided Kolmogorov-Smirnov distance over n values.
+
+    Follows Marsaglia, Tsang and Wang (2003): a power of a matrix of 2 * ceil(n * d) - 1 rows.
+    """
+    k = int(n * d) + 1
+    m, h = 2 * k - 1, k - n * d
+    i = np.arange(m)
+    steps = i[:, None] - i + 1
+    table = (steps >= 0).astype(float)
+    table[:, 0] -= h ** (i + 1.0)
+    table[-1] -= h ** (m - i.astype(float))
+    table[-1, 0] += max(2 * h - 1, 0.0) ** m
+    table *= np.exp(-np.array([math.lgamma(x + 1) for x in range(m + 1)]))[np.maximum(steps, 0)]
+    out, scale, factor, factor_scale, power = np.eye(m), 0.0, table, 0.0, n
+    while power:
+        if power & 1:
+            out, scale = out @ factor, scale + factor_scale
+            scale, out = scale + math.log(out.max()), out / out.max()
+        factor, factor_scale, power = factor @ factor, 2 * factor_scale, power >> 1
+        factor_scale, factor = factor_scale + math.log(factor.max()), factor / factor.max()
+    inside = out[k - 1, k - 1]
+    return 1 - math.exp(math.log(inside) + scale + math.lgamma(n + 1) - n * math.log(n)) if inside > 0 else 1.0
+
+
+@F.pandas_udf(DoubleType())
+def _central_ks(n: pd.Series, d: pd.Series) -> pd.Series:
+    """The exact tail where both sides matter and the matrix stays small, else NULL."""
+    return pd.Series([two_sided_ks(int(a), b) if 0 < a <= 100_000 and 0 < b < 1 and a * b * b < 2.2 else None
+                      for a, b in zip(n, d)], dtype="float64")
+
+
 def ks_normality(long: DataFrame, spark: SparkSession,
                  by: Sequence[str] = ("variable",)) -> DataFrame:
     """One-sample Kolmogorov-Smirnov distance of z-scores (mean, sample SD) from the
     standard normal, over both sides of every ECDF step, with its exact two-sided tail.
 
-    The tail doubles the exact one-sided Birnbaum-Tingey probability and subtracts the
-    next terms of the Kolmogorov series; where 2·exp(−2nd²) is below 1e-300 the exact
+    Where n·d² is below 2.2 (and n at most 100,000) the tail comes from the exact two-sided
+    distribution. Beyond, it doubles the exact one-sided Birnbaum-Tingey probability, as
+    the chance to exceed d on both sides is negligible there, and subtracts the next terms
+    of the Kolmogorov series; where 2·exp(−2nd²) is below 1e-300 the exact
     value lies below double precision and is reported as 0.
     """
     by = list(by)
@@ -171,7 +209,7 @@ def ks_normality(long: DataFrame, spark: SparkSession,
                                 F.stddev_samp("value").alias("_sd"))
     counts = value_counts(long, by, "value")
     pre = prefix_sums(counts, by, "value", ["cnt"])
-    z = (F.col("value") - F.col("_mu")) / F.col("_sd")
+    z = F.try_divide(F.col("value") - F.col("_mu"), "_sd")
     phi = F.lit(1.0) - norm_sf(z)
     steps = pre.join(F.broadcast(mom), on=by).select(
         *by, F.col("cnt_total").alias("n"),
@@ -188,8 +226,9 @@ def ks_normality(long: DataFrame, spark: SparkSession,
         series = series + F.lit(2.0 * (-1) ** (k - 1)) * F.exp(-2.0 * k * k * nd2)
     p = F.when(F.lit(2.0) * F.exp(-2.0 * nd2) < 1e-300, F.lit(0.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(2.0) * F.col("_bt") + series)))
-    return out.select(*by, F.col("n").cast("bigint").alias("n"), "d", p.alias("p_value"),
-                      (p > 0.05).alias("normal"))
+    out = out.withColumn("p_value", F.coalesce(_central_ks(F.col("n"), F.col("d")), p))
+    return out.select(*by, F.col("n").cast("bigint").alias("n"), "d", "p_value",
+                      (F.col("p_value") > 0.05).alias("normal"))
 
 
 # ------------------------------------------------------------------ contingency tables
@@ -213,7 +252,7 @@ def contingency(long: DataFrame, by: Sequence[str] = ("variable",),
     grid = rows.join(cols, on=by).join(size, on=by)
     return (grid.join(cells, on=by + ["value", "y"], how="left")
             .select(*by, "value", "y", F.coalesce(F.col("o"), F.lit(0.0)).alias("o"),
-                    (F.col("_rt") * F.col("_ct") / F.col("n")).alias("e"), "r", "c", "n"))
+                    F.try_divide(F.col("_rt") * F.col("_ct"), "n").alias("e"), "r", "c", "n"))
 
 
 def chi_square(long: DataFrame, by: Sequence[str] = ("variable",), yates: bool = True,
@@ -225,7 +264,7 @@ def chi_square(long: DataFrame, by: Sequence[str] = ("variable",), yates: bool =
     dev = F.abs(F.col("o") - F.col("e"))
     two_by_two = (F.col("r") == 2) & (F.col("c") == 2)
     corr = F.least(F.lit(0.5), dev) if yates else F.lit(0.0)
-    term = F.when(two_by_two, F.pow(dev - corr, 2)).otherwise(F.pow(dev, 2)) / F.col("e")
+    term = F.try_divide(F.when(two_by_two, F.pow(dev - corr, 2)).otherwise(F.pow(dev, 2)), "e")
     agg = grid.groupBy(*by).agg(
         F.sum(term).alias("chi2"), F.first("r").alias("r"), F.first("c").alias("c"),
         F.first("n").alias("n"),
@@ -235,7 +274,7 @@ def chi_square(long: DataFrame, by: Sequence[str] = ("variable",), yates: bool =
     return agg.select(*by, F.col("n"), "chi2", dof.alias("df"),
                       chi2_sf(F.col("chi2"), dof.cast("double")).alias("p_value"),
                       "pct_expected_ge5",
-                      F.sqrt(F.col("chi2") / (F.col("n") * k)).alias("cramers_v"))
+                      F.sqrt(F.try_divide("chi2", F.col("n") * k)).alias("cramers_v"))
 
 
 def two_by_two(long: DataFrame, by: Sequence[str] = ("variable",)) -> DataFrame:

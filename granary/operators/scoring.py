@@ -65,9 +65,12 @@ def load_bundle(spark: SparkSession, folder: str, version: str = "v1") -> Bundle
     return Bundle(version, intercept, tuple(terms))
 
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _number(text: Column) -> Column:
-    parsed = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(parsed), parsed)
+    """The text as a number; NULL if it is anything else, such as '12d' or 'NaN'."""
+    return F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double"))
 
 
 def category(text: Column) -> Column:
@@ -81,7 +84,8 @@ def align_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
 
     Numeric terms take the field as a number, else the term default. Dummies are 1 for
     the named level, 0 for any other value (reference, unknown or blank), and the term
-    default when the upload has no such column.
+    default when the upload has no such column. ``uploaded`` keeps every field of the line,
+    whatever its column, as (name, value).
     """
     parsed = uploads.select("*", csv_header(F.col("header")).alias("_names"),
                             csv_fields(F.col("line")).alias("_values"))
@@ -99,6 +103,7 @@ def align_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
             cols.append(dummy.otherwise(F.lit(t.default)).alias(t.name))
     passthrough = [field(names, values, c).alias(c) for c in ("ref_menage", "agent",
                                                               "commentaire")]
+    passthrough.append(F.arrays_zip(names.alias("name"), values.alias("value")).alias("uploaded"))
     keep = [c for c in uploads.columns if c not in ("header", "line")]
     return parsed.select(*keep, *passthrough, *cols)
 

@@ -57,7 +57,7 @@ def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("y") == 1).alias("n_insecure"),
-        (F.lit(100.0) * F.count_if(F.col("y") == 1) / F.count("y")).alias("pct_insecure"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("y") == 1), F.count("y")).alias("pct_insecure"),
         (F.lit(100.0) * F.sum(F.when(wy, F.col("weight") * F.col("y")))
          / F.sum(F.when(wy, F.col("weight")))).alias("weighted_pct"))
 
@@ -192,7 +192,7 @@ def qq_points(spark: SparkSession, folder: str) -> DataFrame:
                                 F.count(F.lit(1)).alias("_n"))
     pos = order_positions(x, ["_k"], "x").join(F.broadcast(stats), "_k")
     return pos.select("i", norm_ppf(F.col("i") / (F.col("_n") + 1)).alias("theoretical"),
-                      ((F.col("x") - F.col("_m")) / F.col("_s")).alias("sample"))
+                      F.try_divide(F.col("x") - F.col("_m"), "_s").alias("sample"))
 
 
 SHAPIRO_COLUMNS = ["q1_02", "q1_08_tcalculate", "q5_03_1_1", "q6_08_1", "q2_04"]

@@ -62,7 +62,7 @@ def random_search(spark: SparkSession, folder: str, models=("forest", "boosting"
         settings = sample_settings(grid, SEARCH_SIZE[model], seed)
         maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
         cv = CrossValidator(estimator=est, estimatorParamMaps=maps, foldCol="fold",
-                            evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
+                            evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
                             numFolds=folds, parallelism=8, seed=seed)
         metrics = cv.fit(train).avgMetrics
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))

@@ -12,14 +12,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.distributions import norm_two_sided
+from granary.operators.logit_search import search_logit
 from granary.operators.ranking import prefix_sums
 from granary.plans.analytic import CATEGORICAL, NUMERIC, derive_analytic_table
 
@@ -192,7 +191,8 @@ def _standardized(frame: DataFrame, names: list[str], rows: DataFrame) -> DataFr
 def elastic_net_search(spark: SparkSession, folder: str, frame: DataFrame,
                        names: list[str], seed: int = 42, folds: int = 10,
                        outcome: str = "y"):
-    """Grouped cross-validated search over L1 ratio × C, refitted on all training rows.
+    """Grouped cross-validated search over L1 ratio × C (on a bounded sample), refitted on all
+    training rows.
 
     Features are standardised with the training rows' population SD; C maps to MLlib's
     regParam as 1 / (C · Σw), since MLlib minimises the weighted mean loss plus the
@@ -204,20 +204,14 @@ def elastic_net_search(spark: SparkSession, folder: str, frame: DataFrame,
     train = std.filter((F.col("split") == "train") & F.col("balanced").isNotNull()).join(
         group_folds(spark, folder, folds, seed, outcome).select("menage", "fold"),
         "menage").persist()
+    l1, c, auc = search_logit(train.withColumn("x", vector_to_array("features")), L1_RATIOS, C_VALUES)
     total_w = train.agg(F.sum("balanced")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="balanced",
-                            standardization=False, maxIter=100)
-    grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, list(L1_RATIOS))
-            .addGrid(lr.regParam, [1.0 / (c * total_w) for c in C_VALUES]).build())
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, foldCol="fold",
-                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
-                        numFolds=folds, parallelism=8, seed=seed)
-    fitted = cv.fit(train)
-    best = int(np.argmax(fitted.avgMetrics))
-    params = grid[best]
-    c = 1.0 / (params[lr.regParam] * total_w)
-    return (fitted.bestModel, std, float(params[lr.elasticNetParam]), float(c),
-            float(fitted.avgMetrics[best]))
+                            standardization=False, maxIter=100, elasticNetParam=l1,
+                            regParam=1.0 / (c * total_w))
+    model = lr.fit(train)
+    train.unpersist()
+    return model, std, l1, c, auc
 
 
 def fit_elastic_net(spark: SparkSession, folder: str, seed: int = 42,
@@ -292,8 +286,8 @@ def adjusted_odds_ratios(spark: SparkSession, folder: str, seed: int = 42) -> Da
     z = F.col("beta") / F.col("se")
     p = norm_two_sided(z)
     return out.select("term", "beta", "se", F.exp("beta").alias("odds_ratio"),
-                      F.exp(F.col("beta") - 1.959963984540054 * F.col("se")).alias("ci_low"),
-                      F.exp(F.col("beta") + 1.959963984540054 * F.col("se")).alias("ci_high"),
+                      F.exp(F.col("beta") - 1.96 * F.col("se")).alias("ci_low"),
+                      F.exp(F.col("beta") + 1.96 * F.col("se")).alias("ci_high"),
                       p.alias("p_value")).withColumn("signif", F.col("p_value") < 0.05)
 
 

@@ -9,6 +9,7 @@ from granary.functions.bands import BAND_NAMES
 from granary.operators import scoring as sc
 from granary.sources.tables import read_table
 
+LINES_PER_TASK = 200_000
 SCORED_COLUMNS = ["upload_id", "line_no", "ref_menage", "risk", "band"]
 
 
@@ -35,11 +36,11 @@ def upload_summary(scored: DataFrame) -> DataFrame:
 
 def write_scored_uploads(spark: SparkSession, folder: str, out_dir: str,
                          version: str = "v1") -> None:
-    """Write one scored folder per upload (with the pass-through columns) and the
+    """Write one scored folder per upload (with every uploaded column) and the
     per-upload summary next to it."""
     scored = scored_lines(spark, folder, version).select(
-        *SCORED_COLUMNS, "agent", "commentaire").persist()
-    (scored.repartition("upload_id").write.mode("overwrite").partitionBy("upload_id")
+        *SCORED_COLUMNS, "agent", "commentaire", "uploaded").persist()
+    (scored.repartition("upload_id", F.floor(F.col("line_no") / LINES_PER_TASK)).write.mode("overwrite").partitionBy("upload_id")
      .parquet(f"{out_dir.rstrip('/')}/scored"))
     upload_summary(scored).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/summary")
     scored.unpersist()

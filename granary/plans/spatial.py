@@ -59,7 +59,7 @@ def match_areas(spark: SparkSession, folder: str, model: str = "boosting") -> Da
     risk but no shape."""
     shapes = read_table(spark, folder, "area_shapes").dropDuplicates(["feature_id"]).select(
         "feature_id", "shape_name", normalize_name(F.col("shape_name")).alias("name_key"))
-    risk = commune_risk(spark, folder, model).join(commune_names(spark, folder), "commune")
+    risk = commune_risk(spark, folder, model).join(commune_names(spark, folder), "commune", "left")
     matched = shapes.join(risk, "name_key", "left").select("feature_id", "shape_name",
                                                            "commune", "risk", "n")
     unmapped = risk.join(shapes, "name_key", "left_anti").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,15 @@ def local_session(app_name: str = "granary", cores: int | str = "*",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset (a local run)
+    A cluster names it in ``spark.checkpoint.dir``; only when that is unset in a local run
     is a fresh temporary folder created and recorded in the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         current = tempfile.mkdtemp(prefix="granary-ckpt-", dir=base)
         spark.conf.set("spark.checkpoint.dir", current)
