@@ -150,7 +150,7 @@ def content(blocks: list[Block], threshold: float = 0.25, share: float = 0.8) ->
             held.update({b.path[depth]: weights[i]} if len(b.path) > depth else {})
         step, weight = held.most_common(1)[0] if held else ("", 0)
         inner = [i for i, b in below if b.path[depth:depth + 1] == (step,)]
-        titled = any(i == inner[0] - 1 and b.path and HEADING.match(b.path[-1]) for i, b in below)
+        titled = inner and any(i == inner[0] - 1 and b.path and HEADING.match(b.path[-1]) for i, b in below)
         if (step.split(".")[0] not in CONTAINERS or weight < share * sum(weights) or titled
                 or prefix and prefix[-1].split(".")[0] in ("article", "main")):
             return [b for _, b in below]
