@@ -22,6 +22,7 @@ from granary.llm.common import fold, hash_sample, id_and_text, read_table, saved
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
+MAX_CONFIRMED = 8000
 
 
 def terms(text: str) -> set[str]:
@@ -95,7 +96,7 @@ def non_negative_fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], n
 
 
 def train_toxicity(spark: SparkSession, confirmed: DataFrame, unlabelled: DataFrame, prior: float,
-                   max_confirmed: int = 8000, max_unlabelled: int = 16000,
+                   max_confirmed: int = MAX_CONFIRMED, max_unlabelled: int = 16000,
                    max_words: int = 5000, min_texts: int = 3, min_z: float = 4.0) -> ToxicityModel:
     """A model from toxic texts and texts of unknown kind (columns ``doc_id``, ``text``).
 
@@ -161,6 +162,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = (read_table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    known = hash_sample(labels.where("toxic = 1").select("doc_id"), "doc_id", MAX_CONFIRMED)
+    confirmed = docs.join(F.broadcast(known), "doc_id", "left_semi")  # about MAX_CONFIRMED rows at most
     model = train_toxicity(spark, confirmed, docs.where(~held_out), prior)
     return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
