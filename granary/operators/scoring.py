@@ -68,7 +68,7 @@ def load_bundle(spark: SparkSession, folder: str, version: str = "v1") -> Bundle
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     """The text as a number; NULL if it is anything else, such as '12d' or 'NaN'."""
     return F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double"))
 
@@ -79,55 +79,59 @@ def category(text: Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-def align_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
-    """One column per bundle term from each upload line's own header.
+def term_values(bundle: Bundle, names: Column, values: Column) -> dict[str, Column]:
+    """The bundle's aligned features of one parsed upload line, by term.
 
     Numeric terms take the field as a number, else the term default. Dummies are 1 for
     the named level, 0 for any other value (reference, unknown or blank), and the term
-    default when the upload has no such column. ``uploaded`` keeps every field of the line,
-    whatever its column, as (name, value).
+    default when the upload has no such column.
     """
-    parsed = uploads.select("*", csv_header(F.col("header")).alias("_names"),
-                            csv_fields(F.col("line")).alias("_values"))
-    names, values = F.col("_names"), F.col("_values")
-    cols = []
+    out = {}
     for t in bundle.numeric:
-        v = _number(field(names, values, t.name))
-        cols.append(F.coalesce(v, F.lit(t.default)).alias(t.name))
+        out[t.name] = F.coalesce(number(field(names, values, t.name)), F.lit(t.default))
     for group, members in bundle.groups.items():
         present = has_field(names, group)
         cat = category(F.coalesce(field(names, values, group), F.lit("")))
         for t in members:
             dummy = F.when(present, F.coalesce((cat == F.lit(t.level)).cast("double"),
                                                F.lit(0.0)))
-            cols.append(dummy.otherwise(F.lit(t.default)).alias(t.name))
+            out[t.name] = dummy.otherwise(F.lit(t.default))
+    return out
+
+
+def parse_uploads(uploads: DataFrame) -> DataFrame:
+    """Upload lines with ``_names`` and ``_values``, the fields of header and line."""
+    return uploads.select("*", csv_header(F.col("header")).alias("_names"),
+                          csv_fields(F.col("line")).alias("_values"))
+
+
+def align_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
+    """One column per bundle term from each upload line's own header.
+
+    ``uploaded`` keeps every field of the line, whatever its column, as (name, value).
+    """
+    names, values = F.col("_names"), F.col("_values")
+    cols = [v.alias(name) for name, v in term_values(bundle, names, values).items()]
     passthrough = [field(names, values, c).alias(c) for c in ("ref_menage", "agent",
                                                               "commentaire")]
     passthrough.append(F.arrays_zip(names.alias("name"), values.alias("value")).alias("uploaded"))
     keep = [c for c in uploads.columns if c not in ("header", "line")]
-    return parsed.select(*keep, *passthrough, *cols)
-
-
-def align_uploads_long(uploads: DataFrame, bundle: Bundle) -> DataFrame:
-    """(upload_id, line_no, term, value): the aligned features of :func:`align_uploads`
-    as one row per line and term, from one generic expression over the bundle's terms
-    (each line is paired with the bundle's fixed list of terms by ``explode``)."""
-    terms = F.array(*[F.struct(F.lit(t.name).alias("term"), F.lit(t.group).cast("string")
-                               .alias("grp"), F.lit(t.level).cast("string").alias("level"),
-                               F.lit(t.default).cast("double").alias("default"))
-                      for t in bundle.terms])
-    parsed = uploads.select("upload_id", "line_no",
-                            csv_header(F.col("header")).alias("_names"),
-                            csv_fields(F.col("line")).alias("_values"),
-                            F.explode(terms).alias("_t"))
-    names, values, t = F.col("_names"), F.col("_values"), F.col("_t")
-    numeric = F.coalesce(_number(field(names, values, t["term"])), t["default"])
-    cat = category(F.coalesce(field(names, values, t["grp"]), F.lit("")))
-    dummy = F.when(has_field(names, t["grp"]),
-                   F.coalesce((cat == t["level"]).cast("double"), F.lit(0.0))
-                   ).otherwise(t["default"])
-    value = F.when(t["grp"].isNull(), numeric).otherwise(dummy)
-    return parsed.select("upload_id", "line_no", t["term"].alias("term"), value.alias("value"))
+    return parse_uploads(uploads).select(*keep, *passthrough, *cols)
+
+
+def with_contributions(aligned: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add ``contributions``, one (term, value, phi) per bundle term, where phi is the
+    coefficient times the distance of the value from its mean over all rows.
+
+    All means come from one aggregation; its single row is joined by broadcast.
+    """
+    means = aligned.agg(F.array(*[F.avg(t.name) for t in bundle.terms]).alias("_means"))
+    parts = [F.struct(F.lit(t.name).alias("term"), F.col(t.name).alias("value"),
+                      (F.lit(t.coefficient) * (F.col(t.name) - F.col("_means")[i])).alias("phi"))
+             for i, t in enumerate(bundle.terms)]
+    joined = aligned.withColumn("_all", F.lit(1)).join(
+        F.broadcast(means.withColumn("_all", F.lit(1))), "_all")
+    return joined.withColumn("contributions", F.array(*parts)).drop("_all", "_means")
 
 
 NATURAL_LOG_FIELDS = ("log_depenses_alim", "log_revenu")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.functions.bands import BAND_NAMES
+from granary.functions.bands import BAND_NAMES, risk_band
+from granary.functions.termnames import CODED_GROUPS, group_name, readable_name
 from granary.operators import scoring as sc
+from granary.plans.households import code_labels
 from granary.sources.tables import read_table
 
 LINES_PER_TASK = 200_000
@@ -74,16 +76,73 @@ def score_form_requests(spark: SparkSession, folder: str, version: str = "v1") -
 
 
 def linear_attributions(spark: SparkSession, folder: str, version: str = "v1") -> DataFrame:
-    """phi = coefficient × (x − mean x) per line and term; the per-term means come from
-    one aggregation over all aligned lines and join back as a table sized by the bundle."""
+    """phi = coefficient × (x − mean x) per line and term."""
     bundle = sc.load_bundle(spark, folder, version)
-    long = sc.align_uploads_long(upload_lines(spark, folder), bundle)
-    coef = spark.createDataFrame([(t.name, t.coefficient) for t in bundle.terms],
-                                 "term string, coefficient double")
-    means = long.groupBy("term").agg(F.avg("value").alias("_mean")).join(coef, "term")
-    return long.join(F.broadcast(means), "term").select(
-        "upload_id", "line_no", "term", "value",
-        (F.col("coefficient") * (F.col("value") - F.col("_mean"))).alias("phi"))
+    aligned = sc.align_uploads(upload_lines(spark, folder), bundle)
+    return sc.with_contributions(aligned, bundle).select(
+        "upload_id", "line_no", F.explode("contributions").alias("c")).select(
+        "upload_id", "line_no", "c.term", "c.value", "c.phi")
+
+
+def term_labels(spark: SparkSession, folder: str, bundle: sc.Bundle) -> DataFrame:
+    """(term, label) of a bundle: readable names, 'group : level' for dummies. Levels that
+    are answer codes take their label from the codebook."""
+    terms = spark.createDataFrame(
+        [(t.name, CODED_GROUPS.get(t.group), t.level, readable_name(t.name, t.group, t.level),
+          group_name(t.group)) for t in bundle.terms],
+        "term string, variable string, level string, name string, grp string")
+    codes = code_labels(spark, folder, list(CODED_GROUPS.values())).select(
+        "variable", F.format_string("%.0f", "code").alias("level"), F.col("label").alias("_label"))
+    return terms.join(F.broadcast(codes), ["variable", "level"], "left").select(
+        "term", F.coalesce(F.concat("grp", F.lit(" : "), "_label"), "name").alias("label"))
+
+
+def explain_form_requests(spark: SparkSession, folder: str, version: str = "v1",
+                          k: int = 10) -> DataFrame:
+    """Every form's risk and band with the ``k`` terms that move it most from the mean form."""
+    aligned, bundle = aligned_forms(spark, folder, version)
+    scored = sc.with_contributions(sc.with_risk(aligned, bundle), bundle)
+    largest = F.slice(F.array_sort(F.transform("contributions", lambda c: F.struct(
+        (-F.abs(c["phi"])).alias("size"), c["term"].alias("term"), c["phi"].alias("phi")))), 1, k)
+    top = scored.select("request_id", "risk", "band", F.posexplode(largest).alias("place", "c"))
+    return top.select("request_id", (F.col("place") + 1).alias("rank"), "c.term",
+                      F.round("c.phi", 4).alias("value"), "risk", "band").join(
+        F.broadcast(term_labels(spark, folder, bundle)), "term").select(
+        "request_id", "rank", "term", "label", "value", "risk", "band")
+
+
+def lines_under_both(spark: SparkSession, folder: str, a: str = "v1", b: str = "v2") -> DataFrame:
+    """Risk and band of every upload line under two bundle versions; lines are parsed once."""
+    parsed = sc.parse_uploads(upload_lines(spark, folder))
+    raw = []
+    for version in (a, b):
+        bundle = sc.load_bundle(spark, folder, version)
+        raw.append(_prob(sc.linear_predictor(bundle, sc.term_values(
+            bundle, F.col("_names"), F.col("_values")))))
+    return parsed.select("upload_id", "line_no", raw[0].alias("a"), raw[1].alias("b")).select(
+        "upload_id", "line_no", F.round("a", 4).alias("risk_a"), F.round("b", 4).alias("risk_b"),
+        risk_band(F.col("a")).alias("band_a"), risk_band(F.col("b")).alias("band_b"))
+
+
+def compare_bundle_versions(spark: SparkSession, folder: str, a: str = "v1",
+                            b: str = "v2") -> DataFrame:
+    """Lines per pair of bands under two bundle versions, pairs without lines too."""
+    counts = lines_under_both(spark, folder, a, b).groupBy("band_a", "band_b").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("risk_a").alias("mean_a"), F.avg("risk_b").alias("mean_b"))
+    pairs = spark.createDataFrame([(x, y) for x in BAND_NAMES for y in BAND_NAMES],
+                                  "band_a string, band_b string")
+    urgent = [F.col(c).isin("high", "very_high") for c in ("band_a", "band_b")]
+    return pairs.join(counts, ["band_a", "band_b"], "left").select(
+        "band_a", "band_b", F.coalesce("n", F.lit(0)).alias("n"), "mean_a", "mean_b",
+        F.when(urgent[1] & ~urgent[0], "enters").when(urgent[0] & ~urgent[1], "leaves")
+        .otherwise("same").alias("priority"))
+
+
+def write_band_changes(spark: SparkSession, folder: str, out_dir: str, a: str = "v1",
+                       b: str = "v2") -> None:
+    """Write the lines whose band differs between two bundle versions, with both risks."""
+    lines_under_both(spark, folder, a, b).filter("band_a != band_b").write.mode(
+        "overwrite").parquet(out_dir)
 
 
 def significant_factors(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:

@@ -24,7 +24,7 @@ def area_risk(spark: SparkSession, folder: str, model: str = "boosting") -> Data
     """Weighted mean score per commune, per region and nationally (one rollup)."""
     rows = scored_current(spark, folder, model)
     return rows.rollup("departement", "commune").agg(
-        (F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("risk"),
+        F.try_divide(F.sum(F.col("weight") * F.col("score")), F.sum("weight")).alias("risk"),
         F.count(F.lit(1)).alias("n"))
 
 

@@ -44,6 +44,51 @@ def target_households(spark: SparkSession, folder: str, model: str = "boosting")
                     (F.col("n") / F.col("_total")).alias("share")))
 
 
+def targeting_errors(spark: SparkSession, folder: str, model: str = "boosting") -> DataFrame:
+    """Per threshold, for the country and each region: percent of weight reached, of insecure
+    weight missed and of reached weight that is secure.
+
+    Households are summed by the highest threshold that they reach (-1: none), so that only
+    102 sums per region are ordered.
+    """
+    from granary.functions.derive import outcome_flag
+    from granary.plans.evaluation import model_scores
+    from granary.sources.households import current_households
+
+    hh = current_households(spark, folder, ["severity"]).withColumn(
+        "y", outcome_flag(F.col("severity"), (3, 4))).filter("y is not null and weight is not null")
+    scores = model_scores(spark, folder).filter(
+        (F.col("model") == model) & F.col("score").isNotNull())
+    # the product with 100 may be off by one rounding, so compare the score with t / 100 itself
+    near = F.round(F.col("score") * 100)
+    reached = F.when(F.col("score") >= near / 100, near).otherwise(near - 1)
+    top = F.greatest(F.lit(-1), F.least(F.lit(THRESHOLDS - 1), reached)).cast("int")
+    sums = hh.join(scores, "menage").groupBy("departement", top.alias("threshold")).agg(
+        F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("y")).alias("poor"),
+        F.sum(F.col("weight") * (1 - F.col("y"))).alias("secure"))
+    areas = F.array(F.lit("all"), F.col("departement").cast("string"))
+    hist = sums.select("threshold", "w", "poor", "secure", F.explode(areas).alias("area")).filter(
+        "area is not null").groupBy("area", "threshold").agg(
+        *[F.sum(c).alias(c) for c in ("w", "poor", "secure")])
+    grid = hist.select("area").distinct().withColumn(
+        "threshold", F.explode(F.sequence(F.lit(-1), F.lit(THRESHOLDS - 1))))
+    up = Window.partitionBy("area").orderBy("threshold")
+    down = Window.partitionBy("area").orderBy(F.col("threshold").desc())
+    before = up.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("area")
+    total = lambda c, over: F.coalesce(F.sum(c).over(over), F.lit(0.0))
+    table = grid.join(hist, ["area", "threshold"], "left").select(
+        "area", "threshold", total("w", down).alias("w"), total("secure", down).alias("secure"),
+        total("poor", before).alias("missed"), total("w", whole).alias("all_w"),
+        total("poor", whole).alias("all_poor"))
+    percent = lambda part, of: F.try_divide(F.lit(100.0) * part, F.col(of))
+    return table.filter("threshold >= 0").select(
+        F.when(F.col("area") != "all", F.col("area")).cast("int").alias("departement"),
+        "threshold", percent(F.col("w"), "all_w").alias("reached_pct"),
+        percent(F.col("missed"), "all_poor").alias("missed_pct"),
+        percent(F.col("secure"), "w").alias("leaked_pct"))
+
+
 def mapped_with_risk(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.match_areas(spark, folder).filter(
         F.col("feature_id").isNotNull() & F.col("risk").isNotNull())

@@ -8,7 +8,7 @@ from granary.functions.csvtext import csv_fields
 from granary.functions.text import normalize_name
 from granary.operators import inference
 from granary.operators.logit_search import auroc, search_logit
-from granary.operators.scoring import _number
+from granary.operators.scoring import number
 from granary.plans import spatial
 
 
@@ -27,7 +27,7 @@ def test_constant_answers_give_rows(spark):
 def test_text_fields(spark):
     note = 'x, "" ' * 10_000
     row = spark.createDataFrame([(f'1,"{note}",2', "Ｋａｎｄｉ Sèmè", "12d", " -1.5e2 ")], "line string, name string, bad string, good string")
-    got = row.select(csv_fields(F.col("line")), normalize_name(F.col("name")), _number(F.col("bad")), _number(F.col("good"))).first()
+    got = row.select(csv_fields(F.col("line")), normalize_name(F.col("name")), number(F.col("bad")), number(F.col("good"))).first()
     assert got[0] == ["1", note.replace('""', '"'), "2"]
     assert tuple(got)[1:] == ("kandi seme", None, -150.0)
 
