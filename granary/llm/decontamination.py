@@ -17,7 +17,9 @@ WORD = re.compile(r"[^\W_]+")
 #: Word positions that count (1) and that may differ (0) in a window.
 MASKS = ("11111", "1101011", "11001101", "101100011")
 FILTER_BITS = 27
-PROBES = 3
+FILTER_SHIFTS = (0, 18, 37)
+#: Words hashed in one go: few enough for the processor's cache.
+GROUP_WORDS = 1 << 16
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -43,9 +45,23 @@ def seed_hashes(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.arange(n), total
 
 
-def filter_places(hashes: np.ndarray) -> list[np.ndarray]:
-    """The bits of the fixed-size filter that belong to each hash."""
-    return [(hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1) for shift in (0, 18, 37)][:PROBES]
+def filter_place(hashes: np.ndarray, shift: int) -> np.ndarray:
+    """One of the bits of the fixed-size filter that belong to each hash."""
+    return (hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def grouped_words(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes of neighbouring documents, about ``GROUP_WORDS`` words at a time."""
+    ids, parts, size = [], [], 0
+    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        ids.append(doc_id)
+        parts.append(word_hashes(text))
+        size += len(parts[-1])
+        if size >= GROUP_WORDS:
+            yield ids, parts
+            ids, parts, size = [], [], 0
+    if ids:
+        yield ids, parts
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
@@ -65,7 +81,8 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of all seeds: 16 MB, whatever the size of the benchmark."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places = np.concatenate(filter_places(batch["seed"].to_numpy().view(np.uint64)))
+            hashes = batch["seed"].to_numpy().view(np.uint64)
+            places = np.concatenate([filter_place(hashes, shift) for shift in FILTER_SHIFTS])
             yield pd.DataFrame({"byte": (places >> np.uint64(3)).astype(np.int64),
                                 "bit": (1 << (places & np.uint64(7)).astype(np.int64)).astype(np.int32)})
 
@@ -86,25 +103,34 @@ def suspect_regions(docs: DataFrame, bits, longest: int) -> DataFrame:
         known, key = bits.value, TaskContext.get().partitionId() << 36
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = word_hashes(text)
+            for ids, parts in grouped_words(batch):
+                words = np.concatenate(parts)
+                ends = np.cumsum([len(p) for p in parts])
                 at, seeds = [], []
-                for places, hashes in seed_hashes(words):
-                    hit = np.ones(len(hashes), bool)
-                    for p in filter_places(hashes):
-                        hit[hit] = (known[p[hit] >> np.uint64(3)] >> (p[hit] & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    at.append(places[hit])
-                    seeds.append(hashes[hit])
+                for mask, (places, hashes) in zip(MASKS, seed_hashes(words), strict=False):
+                    for shift in FILTER_SHIFTS:
+                        p = filter_place(hashes, shift)
+                        hit = (known[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        places, hashes = places[hit], hashes[hit]
+                    owner = np.searchsorted(ends, places, "right")
+                    within = places + len(mask) <= ends[owner]
+                    at.append(places[within])
+                    seeds.append(hashes[within])
                 if not sum(map(len, at)):
                     continue
                 at, seeds = np.concatenate(at), np.concatenate(seeds).view(np.int64)
                 order = np.argsort(at, kind="stable")
                 at, seeds = at[order], seeds[order]
-                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * longest) + 1):
-                    start = max(0, int(at[part[0]]) - longest)
+                owner = np.searchsorted(ends, at, "right")
+                apart = (np.diff(at) > 2 * longest) | (np.diff(owner) > 0)
+                for part in np.split(np.arange(len(at)), np.flatnonzero(apart) + 1):
+                    doc = owner[part[0]]
+                    first = int(ends[doc]) - len(parts[doc])
+                    places = at[part] - first
+                    start = max(0, int(places[0]) - longest)
                     key += 1
-                    out.append((key, doc_id, start, words[start:at[part[-1]] + longest + 1].view(np.int64),
-                                [{"p": int(p), "seed": int(s)} for p, s in zip(at[part], seeds[part], strict=True)]))
+                    out.append((key, ids[doc], start, parts[doc][start:places[-1] + longest + 1].view(np.int64),
+                                [{"p": int(p), "seed": int(s)} for p, s in zip(places, seeds[part], strict=True)]))
             yield pd.DataFrame(out, columns=["region", "doc_id", "start", "words", "hits"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
