@@ -7,6 +7,7 @@ that stand in like company.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,28 +16,39 @@ STRIDE = 16
 CLASSES, OWN_CLASSES, RARE_CLASSES = 192, 96, 4
 ROWS, OWN_ROWS = 2048, 1800
 PAD, START = ROWS, ROWS + 1
+#: Subwords whose company is counted, and those that count as company.
+KNOWN, FREQUENT = 8000, 300
 #: Added to the scores of places that a subword must not see.
 FUTURE = np.triu(np.full((STRIDE, 2 * STRIDE), -1e9, np.float32), STRIDE + 1)
 
 
-def grouped(counts: np.ndarray, texts: list[np.ndarray], own: int, groups: int, known: int = 8000, frequent: int = 300,
-            rounds: int = 15, seed: int = 1) -> np.ndarray:
+def places(counts: np.ndarray) -> np.ndarray:
+    """The place of each subword by falling count."""
+    out = np.empty(len(counts), np.int64)
+    out[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return out
+
+
+def company(place: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    """A cell of a ``KNOWN`` x 2 ``FREQUENT`` table for each time that a frequent subword stands before or after a known one."""
+    stream = place[np.concatenate([[len(place) - 1], *texts])]
+    cells = []
+    for side, (word, other) in enumerate(((stream[1:], stream[:-1]), (stream[:-1], stream[1:]))):
+        keep = (word < KNOWN) & (other < FREQUENT)
+        cells.append((word[keep] * 2 + side) * FREQUENT + other[keep])
+    return np.concatenate(cells)
+
+
+def grouped(counts: np.ndarray, beside: np.ndarray, own: int, groups: int, rounds: int = 15) -> np.ndarray:
     """A group for each subword, so that those of one group stand in like company.
 
-    The ``own`` most frequent are alone; the next, up to ``known``, are clustered by the
-    frequent subwords before and after them in ``texts``; the rest form ``RARE_CLASSES`` bands.
+    The ``own`` most frequent are alone; the next, up to ``KNOWN``, are clustered by the
+    frequent subwords before and after them (``beside``, a row for each); the rest form
+    ``RARE_CLASSES`` bands.
     """
     order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(counts), np.int64)
-    place[order] = np.arange(len(counts))
-    stream = place[np.concatenate([[0], *texts])]
-    company = np.zeros((known, 2 * frequent), np.float32)
-    for side, (word, other) in enumerate(((stream[1:], stream[:-1]), (stream[:-1], stream[1:]))):
-        keep = (word < known) & (other < frequent)
-        pairs = np.bincount(word[keep] * frequent + other[keep], minlength=known * frequent)
-        company[:, side * frequent:(side + 1) * frequent] = pairs.reshape(known, frequent)
-    seen = np.flatnonzero(company[own:].any(axis=1)) + own
-    points = np.sqrt(company[seen] / company[seen].sum(axis=1, keepdims=True))
+    seen = np.flatnonzero(beside[own:].any(axis=1)) + own
+    points = np.sqrt(beside[seen] / beside[seen].sum(axis=1, keepdims=True))
     clusters = groups - own - RARE_CLASSES
     out = np.empty(len(counts), np.int32)
     rare = np.arange(len(counts)) * RARE_CLASSES // len(counts)
@@ -82,10 +94,10 @@ class AttentionModel:
     shares: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, texts: list[np.ndarray], width: int = 16, hidden: int = 32, seed: int = 3) -> AttentionModel:
-        """A model for subwords with these corpus counts; sample ``texts`` show which are alike."""
+    def untrained(cls, counts: np.ndarray, beside: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 3) -> AttentionModel:
+        """A model for subwords with these corpus counts; their company ``beside`` them shows which are alike."""
         random = np.random.default_rng(seed)
-        classes = grouped(counts, texts, OWN_CLASSES, CLASSES)
+        classes = grouped(counts, beside, OWN_CLASSES, CLASSES)
         totals = np.bincount(classes, counts + 1.0, minlength=CLASSES)
         sizes = {"embed": (ROWS + 2, width), "place": (2 * STRIDE, width), "query": (width, width), "key": (width, width),
                  "value": (width, width), "direct": (width, hidden), "context": (width, hidden), "out": (hidden, CLASSES)}
@@ -93,7 +105,7 @@ class AttentionModel:
                    for k, s in sizes.items()}
         weights["hidden_bias"] = np.zeros(hidden, np.float32)
         weights["out_bias"] = np.log(totals / totals.sum()).astype(np.float32)
-        return cls(weights, grouped(counts, texts, OWN_ROWS, ROWS), classes, np.log((counts + 1.0) / totals[classes]))
+        return cls(weights, grouped(counts, beside, OWN_ROWS, ROWS), classes, np.log((counts + 1.0) / totals[classes]))
 
     def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """Scores of all classes at each scored place, the log of their sum, and what the gradient needs."""
@@ -109,8 +121,9 @@ class AttentionModel:
         seen = scores @ v
         hidden = np.maximum(last @ w["direct"] + seen @ w["context"] + w["hidden_bias"], 0)
         logits = hidden.reshape(-1, hidden.shape[2]) @ w["out"] + w["out_bias"]
-        total = np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
-        return {"x": x, "q": q, "k": k, "v": v, "attention": scores, "seen": seen, "hidden": hidden, "logits": logits, "total": total}
+        odds = np.exp(logits)
+        total = np.log(odds @ np.ones(logits.shape[1], np.float32))
+        return {"x": x, "q": q, "k": k, "v": v, "attention": scores, "seen": seen, "hidden": hidden, "logits": logits, "odds": odds, "total": total}
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss of the class predictions and its gradient by weight."""
@@ -119,9 +132,9 @@ class AttentionModel:
         label = np.where(known, self.classes[targets.ravel()], 0)
         n, place = known.sum(), np.arange(len(label))
         loss = -float((f["logits"][place, label] - f["total"])[known].mean())
-        slope = np.exp(f["logits"] - f["total"][:, None])
-        slope[place, label] -= 1
-        slope *= known[:, None] / np.float32(n)
+        slope = f["odds"]
+        slope *= (known * np.exp(-f["total"]) / n).astype(np.float32)[:, None]
+        slope[place, label] -= known / np.float32(n)
         flat = lambda a: a.reshape(-1, a.shape[-1])
         last = f["x"][:, STRIDE:]
         g = {"out": flat(f["hidden"]).T @ slope, "out_bias": slope.sum(0)}
@@ -139,27 +152,29 @@ class AttentionModel:
         g["embed"] = np.stack([np.bincount(inputs.ravel(), column, minlength=ROWS + 2) for column in flat(x).T], axis=1)
         return loss, g
 
-    def fit(self, texts: list[np.ndarray], max_windows: int = 60_000, epochs: int = 4, batch: int = 256,
-            rate: float = 4e-3, seed: int = 5) -> list[float]:
-        """Adam over at most ``max_windows`` windows of the texts; returns the mean loss of each epoch."""
-        random, losses, step = np.random.default_rng(seed), [], 0
-        inputs, targets, _ = windows(texts, self.rows)
-        drawn = random.permutation(len(inputs))[:max_windows]
+    def fit(self, parts: Iterable[tuple[float, list[np.ndarray]]], epochs: int = 1, batch: int = 256, rate: float = 4e-3,
+            seed: int = 5) -> tuple[int, float]:
+        """Adam over all windows of the texts, part by part, ``epochs`` times each.
+
+        Each part comes with its share of ``rate``. Returns the number of windows and their mean loss.
+        """
+        random, step, learnt, lost = np.random.default_rng(seed), 0, 0, 0.0
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        total = epochs * -(-len(drawn) // batch)
-        for _ in range(epochs):
-            drawn, sums = random.permutation(drawn), []
-            for at in range(0, len(drawn), batch):
-                some, step = drawn[at:at + batch], step + 1
-                loss, gradient = self.gradient(inputs[some], targets[some])
-                sums.append(loss)
-                for k, g in gradient.items():
-                    first[k] = 0.9 * first[k] + 0.1 * g
-                    second[k] = 0.98 * second[k] + 0.02 * g * g
-                    change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-8)
-                    self.weights[k] = (self.weights[k] - rate * (1 - step / (total + 1)) * change).astype(np.float32)
-            losses.append(float(np.mean(sums)))
-        return losses
+        for share, texts in parts:
+            inputs, targets, _ = windows(texts, self.rows)
+            learnt += len(inputs)
+            for _ in range(epochs):
+                drawn = random.permutation(len(inputs))
+                for at in range(0, len(drawn), batch):
+                    some, step = drawn[at:at + batch], step + 1
+                    loss, gradient = self.gradient(inputs[some], targets[some])
+                    lost += loss * len(some) / epochs
+                    for k, g in gradient.items():
+                        first[k] = 0.9 * first[k] + 0.1 * g
+                        second[k] = 0.98 * second[k] + 0.02 * g * g
+                        change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-8)
+                        self.weights[k] = (self.weights[k] - rate * share * change).astype(np.float32)
+        return learnt, lost / max(1, learnt)
 
     def log_probabilities(self, texts: list[np.ndarray], batch: int = 48) -> np.ndarray:
         """Natural log-probability of every subword of the non-empty texts, one after the other."""

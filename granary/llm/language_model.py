@@ -7,7 +7,9 @@ over subwords, mixed with the frequencies of common words.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.attention import AttentionModel
-from granary.llm.common import fold, hash_sample, read_table, saved
+from granary.llm.attention import FREQUENT, KNOWN, STRIDE, AttentionModel, company, places
+from granary.llm.common import fold, read_table, saved
 from granary.llm.piece_codec import read_model
 from granary.llm.token_shards import encoder
 
@@ -24,6 +26,11 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 END = b""  # stands for the end of a text among its words, which are never empty
 HELD_WORDS = 300_000
 CACHED_WORDS = 400_000
+#: Every training text has one of so many turns; a round of training takes those from one number to the next.
+TURNS = 4096
+ROUNDS = (0, 256, 512, 1024, 2048, TURNS)
+#: Corpora with fewer windows are gone through again until they reach this number, at most so many times.
+LEAST_VISITS, EPOCHS = 240_000, 4
 
 
 def words_of(raw: bytes) -> list[bytes]:
@@ -82,6 +89,74 @@ def subword_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
     return out
 
 
+def cut_texts(texts: DataFrame, ranks: bytes) -> DataFrame:
+    """``turn`` and, for the binary column ``raw``, the ``pieces`` as the bytes of 16-bit numbers, in order of turns."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cutter = Cutter(ranks)
+        for batch in batches:
+            yield pd.DataFrame({"turn": batch["turn"], "pieces": [b"".join(cutter(words_of(raw))) for raw in batch["raw"]]})
+
+    return texts.select("turn", "raw").mapInPandas(run, "turn int, pieces binary").sortWithinPartitions("turn")
+
+
+def parts_of(batches: Iterable[pd.DataFrame], texts: int = 250) -> Iterator[tuple[float, list[np.ndarray]]]:
+    """Cut texts, some at a time, each time with the share of all turns that is still to come."""
+    for whole in batches:
+        for at in range(0, len(whole), texts):
+            some = whole.iloc[at:at + texts]
+            yield 1 - some["turn"].iloc[0] / TURNS, [np.frombuffer(p, np.uint16) for p in some["pieces"]]
+
+
+def cell_sums(rows: DataFrame, cells: int) -> np.ndarray:
+    """Sums of ``x`` by ``cell``, a number below ``cells``; they reach the driver as packed arrays."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"cells": [batch["cell"].to_numpy(np.int32).tobytes()], "sums": [batch["x"].to_numpy(float).tobytes()]})
+
+    out = np.zeros(cells)
+    for r in rows.groupBy("cell").agg(F.sum("x").alias("x")).mapInPandas(pack, "cells binary, sums binary").collect():
+        out[np.frombuffer(r["cells"], np.int32)] = np.frombuffer(r["sums"])
+    return out
+
+
+def fitted_attention(cut: DataFrame, by_subword: np.ndarray) -> tuple[AttentionModel, int]:
+    """The attention model after learning from every window of all ``cut`` texts, and the number of those windows.
+
+    The texts take part in order of their turns, in rounds that double in size. In a round
+    every task trains the model on its own texts; the next round starts from the mean of
+    their weights, by number of windows. Small corpora are gone through up to ``EPOCHS`` times.
+    """
+    place = places(by_subword)
+
+    def count_company(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(KNOWN * 2 * FREQUENT, np.float32)
+        for _, texts in parts_of(batches):
+            np.add.at(total, company(place, texts), np.float32(1))
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": seen, "x": total[seen]})
+
+    beside = cell_sums(cut.mapInPandas(count_company, "cell int, x float"), KNOWN * 2 * FREQUENT)
+    model = AttentionModel.untrained(by_subword, beside.astype(np.float32).reshape(KNOWN, -1))
+    epochs = int(np.clip(np.ceil(LEAST_VISITS * STRIDE / max(1, by_subword.sum())), 1, EPOCHS))
+    sizes, learnt = {k: w.size for k, w in model.weights.items()}, 0
+    cells = sum(sizes.values())
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = replace(model, weights=dict(model.weights))
+        n, _ = own.fit(parts_of(batches), epochs)
+        if n:
+            flat = np.concatenate([own.weights[k].ravel() for k in sizes]).astype(float)
+            yield pd.DataFrame({"cell": np.arange(cells + 1), "x": np.append(flat * n, n)})
+
+    for start, end in pairwise(ROUNDS):
+        sums = cell_sums(cut.where(F.col("turn").between(start, end - 1)).mapInPandas(train, "cell int, x double"), cells + 1)
+        if sums[-1]:
+            learnt += int(sums[-1])
+            each = np.split(sums[:-1] / sums[-1], np.cumsum(list(sizes.values()))[:-1])
+            model.weights = {k: w.reshape(model.weights[k].shape).astype(np.float32) for k, w in zip(sizes, each, strict=True)}
+    return model, learnt
+
+
 def common_words(counts: DataFrame, most: int) -> tuple[dict[bytes, int], int]:
     """All words counted at least as often as a threshold, at most ``most`` of them, and the threshold."""
     by_count = counts.groupBy("c").count().orderBy(F.desc("c"))
@@ -96,15 +171,14 @@ def common_words(counts: DataFrame, most: int) -> tuple[dict[bytes, int], int]:
     return {bytes(r["word"]): r["c"] for r in counts.where(F.col("c") >= threshold).collect()}, threshold
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, ranks: bytes, sample_docs: int = 3000,
+def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, ranks: bytes,
                     most_common: int = 150_000, attention_share: float = 0.8) -> DataFrame:
     """Base and model log10 probability of every row of ``docs``; both tables have ``doc_id`` and ``text``.
 
     With ``c`` a token's count in the training texts, ``N`` all tokens there and ``V`` the
     distinct ones, the base score adds up ``log10((c + 1) / (N + V + 1))``. Counts of up to
-    ``most_common`` words go to the tasks; rarer words are joined by Spark. The attention model is
-    fitted on a hash sample of about ``sample_docs`` training texts, with subword counts of
-    all. A word's probability is a mixture: ``attention_share`` from the model, the rest from
+    ``most_common`` words go to the tasks; rarer words are joined by Spark. The attention model
+    learns from all training texts. A word's probability is a mixture: ``attention_share`` from the model, the rest from
     the frequencies of the common words.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``. Null and
@@ -114,12 +188,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
     counts = saved(spark, count_words(training.select(binary)), "word-counts")
     n, v = (int(x or 0) for x in counts.agg(F.sum("c"), F.count("*")).first())
     common, threshold = common_words(counts, most_common)
-    cutter, by_subword = Cutter(ranks), subword_counts(counts, ranks)
-    sample = [np.frombuffer(b"".join(cutter(words_of(bytes(r["raw"])))), np.uint16)
-              for r in hash_sample(training.select("doc_id", "text"), "doc_id", sample_docs).select(binary).toLocalIterator()]
-    model = AttentionModel.untrained(by_subword, sample)
-    if sample:
-        model.fit(sample)
+    cut = saved(spark, cut_texts(training.select(fold(F.col("doc_id"), TURNS).alias("turn"), binary), ranks), "cut-texts")
+    model, _ = fitted_attention(cut, subword_counts(counts, ranks))
     held = spark.sparkContext.broadcast((common, model))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from granary.llm import graph_neighbours, language_model
 from granary.llm.piece_codec import read_model
@@ -24,6 +25,17 @@ def test_base_score_and_counts(spark):
             assert r["score"] < 0
 
 
+def test_attention_learns_from_every_text(spark):
+    ranks = read_model(name=language_model.RANKS_FILE)
+    texts = spark.range(4000).select((F.col("id") % 4096).cast("int").alias("turn"), F.concat(F.lit("text "), "id").cast("binary").alias("raw"))
+    model, learnt = language_model.fitted_attention(
+        language_model.cut_texts(texts, ranks), language_model.subword_counts(language_model.count_words(texts), ranks))
+    assert learnt == 4000  # each text fits into one window
+    cut = language_model.Cutter(ranks)
+    likely, unlikely = (np.frombuffer(b"".join(cut([w, b"7", language_model.END])), np.uint16) for w in (b"text", b"7"))
+    assert model.log_probabilities([likely])[0] > -0.5 > model.log_probabilities([unlikely])[0]
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(600, 12))
