@@ -6,12 +6,13 @@ by the model's own merges, so a language model sees more than one spelling of it
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -25,20 +26,22 @@ from granary.llm.common import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 CHUNK = re.compile(" +[^ ]*")
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 400_000
 SHORT = 32
 UNKNOWN = "\ufffe"
 LAST = 2**64 - 1
-MIXER = 0x9E3779B97F4A7C15
+MIXER, PLACES = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 NEVER = 2**31 - 1
 
 
 class PieceCodec:
     """Encodes and decodes with one model, seed and dropout share.
 
-    A merge is skipped when the hash of seed, variant, word and the places of both parts
-    falls below ``dropout``. So a word has one segmentation per variant, on every
-    machine and in every run; with ``dropout`` 0 it is the model's own.
+    The merges of a word are tried one after the other, and each try is skipped with
+    probability ``dropout``. The draws follow from a hash of seed, text and the word's place
+    in it, so every occurrence has its own, the same on every machine and in every run; with
+    ``dropout`` 0 the segmentation is the model's own. Segmentations are remembered by word
+    and skipped tries.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
@@ -65,19 +68,38 @@ class PieceCodec:
             self.raw[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        self.dropout, self.seed = int(dropout * 2**64), seed
-        self.caches: dict[int, dict[str, bytes]] = {}
+        self.dropout, self.seed = dropout, seed
+        self.log_keep = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
 
-    def salt(self, chunk: str, variant: int) -> int:
-        return xxh64_intdigest(chunk, self.seed * 1_000_003 + variant)
+    def gaps(self, keys: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Number of tries before the next skip, drawn for each key and turn."""
+        z = keys + (turns.astype(np.uint64) + np.uint64(1)) * np.uint64(MIXER)
+        z = (z ^ z >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ z >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        share = (((z ^ z >> np.uint64(31)) >> np.uint64(12)).astype(float) + 0.5) * 2.0**-52
+        return np.minimum(np.log(share) / self.log_keep, NEVER).astype(np.int64)
 
-    def segment(self, chunk: str, variant: int = 0) -> list[int]:
-        """Piece numbers of one run of spaces and the text that follows it, of any length.
+    def skips(self, key: np.uint64) -> Iterator[int]:
+        """All tries that the occurrence with this key skips, in order."""
+        at = -1
+        for turn in count(0, 64):
+            for gap in self.gaps(np.full(64, key), np.arange(turn, turn + 64)).tolist():
+                at += gap + 1
+                yield at
+
+    def segment(self, chunk: str, skips: Iterable[int] = ()) -> list[int]:
+        """Piece numbers of a chunk whose tries ``skips`` (rising numbers) are left out."""
+        return self.tried(chunk, skips)[0]
+
+    def tried(self, chunk: str, skips: Iterable[int]) -> tuple[list[int], int]:
+        """Piece numbers of one run of spaces and the text that follows it, of any length, and the number of tries.
 
         An agenda (a heap) holds the possible merges; the best score goes first, then the
         leftmost. A character without a piece, and a literal space mark, is spelled in bytes.
         """
-        rank, salt = self.ranks.get, self.salt(chunk, variant)
+        rank, skips, tries = self.ranks.get, iter(skips), 0
+        skip = next(skips, -1)
         parts = [SPACE if c == " " else UNKNOWN if c == SPACE else c for c in chunk]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda = [(r, i, 1, 2) for i in range(len(parts) - 1) if (r := rank(parts[i] + parts[i + 1], NEVER)) < NEVER]
@@ -87,7 +109,9 @@ class PieceCodec:
             j = after[i]
             if len(parts[i]) != left or j >= len(parts) or left + len(parts[j]) != size:
                 continue
-            if (salt ^ (i << 42 | j << 21 | i + size)) * MIXER & LAST < self.dropout:
+            tries += 1
+            if tries - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[i], parts[j], after[i] = parts[i] + parts[j], "", after[j]
             if after[j] < len(parts):
@@ -101,7 +125,7 @@ class PieceCodec:
                 out.append(self.ids[part])
             elif part:
                 out += [self.bytes[b] for b in chunk[i].encode()]
-        return out
+        return out, tries
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair merges into; ``NEVER`` where there is none."""
@@ -109,8 +133,12 @@ class PieceCodec:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
 
-    def segment_all(self, chunks: list[str], variant: int = 0) -> list[bytes]:
-        """``segment`` for many short chunks at once, each result as the bytes of its int32 numbers.
+    def segment_all(self, chunks: list[str]) -> list[bytes]:
+        """``segment`` for many short chunks at once, each result as the bytes of its int32 numbers."""
+        return [ids for ids, _ in self.tried_all(chunks, [0] * len(chunks))]
+
+    def tried_all(self, chunks: list[str], skipped: list[int]) -> list[tuple[bytes, int]]:
+        """``tried`` for many short chunks at once; bit ``t`` of a chunk's ``skipped`` (below 2**64) leaves out try ``t``.
 
         Every step takes the best merge from the agenda of every chunk that has one left.
         """
@@ -122,8 +150,7 @@ class PieceCodec:
         parts[:, :width] = self.letters[points].reshape(-1, width)
         spelled = ((parts < 0) & inside).any(axis=1)
         parts[~inside] = -1
-        starts = np.minimum(np.arange(width + 2), sizes[:, None]).astype(np.uint64)
-        salts = np.array([self.salt(c, variant) for c in chunks] if self.dropout else [0] * len(chunks), np.uint64)
+        masks, tries, step = np.array(skipped, np.uint64), np.zeros(len(chunks), np.int64), 0
         agenda = self.rank_of(parts[:, :-1], parts[:, 1:])
         out, live = parts.copy(), np.arange(len(chunks))
         columns = np.arange(width + 2)
@@ -133,18 +160,16 @@ class PieceCodec:
             best = agenda[row, at]
             going = best < NEVER
             if not going.all():
-                out[live[~going]] = parts[~going]
-                live, parts, starts, salts, agenda, at, best = (
-                    x[going] for x in (live, parts, starts, salts, agenda, at, best))
+                out[live[~going]], tries[live[~going]] = parts[~going], step
+                live, parts, masks, agenda, at, best = (x[going] for x in (live, parts, masks, agenda, at, best))
                 row = np.arange(len(live))
-            a, b, c = (starts[row, at + k] for k in range(3))
-            dropped = (salts ^ (a << np.uint64(42) | b << np.uint64(21) | c)) * np.uint64(MIXER) < np.uint64(self.dropout)
+            dropped = masks & np.uint64(1) > 0
+            masks, step = masks >> np.uint64(1), step + 1
             agenda[row[dropped], at[dropped]] = NEVER
             row, at, best = row[~dropped], at[~dropped], best[~dropped]
             moved = columns + (columns > at[:, None])
             parts[row[:, None], columns[:-2]] = parts[row[:, None], moved[:, :-2]]
             parts[row, -1] = -1
-            starts[row[:, None], columns[:-1]] = starts[row[:, None], moved[:, :-1]]
             agenda[row[:, None], columns[:-3]] = agenda[row[:, None], moved[:, :-3]]
             agenda[row, -1] = NEVER
             parts[row, at] = self.by_rank[best]
@@ -154,22 +179,54 @@ class PieceCodec:
             agenda[row, at - 1] = self.rank_of(parts[row, at - 1], parts[row, at])
         filled = out >= 0
         flat, ends = out[filled].tobytes(), np.cumsum(4 * filled.sum(axis=1)).tolist()
-        return [array("i", self.segment(c, variant)).tobytes() if odd else flat[a:b]
-                for c, odd, a, b in zip(chunks, spelled.tolist(), [0, *ends], ends, strict=False)]
+        return [self.packed(c, mask) if odd else (flat[a:b], n) for c, mask, odd, a, b, n in
+                zip(chunks, skipped, spelled.tolist(), [0, *ends], ends, tries.tolist(), strict=False)]
+
+    def packed(self, chunk: str, mask: int) -> tuple[bytes, int]:
+        ids, tries = self.tried(chunk, [t for t in range(mask.bit_length()) if mask >> t & 1])
+        return array("i", ids).tobytes(), tries
 
-    def encode_all(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
-        """Piece numbers of whole texts (with the model's leading space), none for an empty one."""
+    def look_up(self, wanted: list[tuple[str, int]]) -> list[tuple[bytes, int]]:
+        """Pieces and number of tries for each short chunk and mask of skipped tries."""
+        known = self.known
+        new = sorted(set(wanted).difference(known), key=lambda x: (len(x[0]), x))
+        known.update((x, self.packed(*x)) for x in new if x[1] > LAST)
+        new = [x for x in new if x[1] <= LAST]
+        for at in range(0, len(new), 3000):
+            some = new[at:at + 3000]
+            known.update(zip(some, self.tried_all(*map(list, zip(*some, strict=True))), strict=True))
+        return [known[x] for x in wanted]
+
+    def encode_all(self, texts: list[str], variant: int | np.ndarray = 0) -> list[np.ndarray]:
+        """Piece numbers of whole texts (with the model's leading space), none for an empty one.
+
+        ``variant``, one for all or one for each text, takes part in the draws of skipped merges.
+        """
         cut = [CHUNK.findall(" " + text) if text else [] for text in texts]
-        cache = self.caches.setdefault(variant, {})
-        if len(cache) > CACHED_CHUNKS:
-            cache.clear()
-        new = sorted(set().union(*cut).difference(cache), key=len)
-        short = bisect_right(new, SHORT, key=len)
-        for at in range(0, short, 3000):
-            some = new[at:min(at + 3000, short)]
-            cache.update(zip(some, self.segment_all(some, variant), strict=True))
-        long = {c: array("i", self.segment(c, variant)).tobytes() for c in new[short:]}
-        return [np.frombuffer(b"".join([cache.get(c) or long[c] for c in chunks]), np.int32) for chunks in cut]
+        chunks, sizes = [c for own in cut for c in own], np.fromiter(map(len, cut), np.int64, len(cut))
+        ends = np.cumsum(sizes)
+        places = np.arange(len(chunks)) - np.repeat(ends - sizes, sizes)
+        keys = np.repeat(np.broadcast_to(np.asarray(variant), len(texts)).astype(np.uint64), sizes)
+        keys = (keys ^ np.uint64(xxh64_intdigest(b"", self.seed))) + places.astype(np.uint64) * np.uint64(PLACES)
+        if len(self.known) > CACHED_CHUNKS:
+            self.known.clear()
+        short = np.fromiter(map(len, chunks), np.int64, len(chunks)) <= SHORT
+        out = [b""] * len(chunks)
+        for i in np.flatnonzero(~short).tolist():
+            out[i] = array("i", self.segment(chunks[i], self.skips(keys[i]) if self.dropout else ())).tobytes()
+        live, at, turn = np.flatnonzero(short), np.full(int(short.sum()), -1), 0
+        wanted = [(chunks[i], 0) for i in live.tolist()]
+        while len(live):
+            found = self.look_up(wanted)
+            for i, (ids, _) in zip(live.tolist(), found, strict=True):
+                out[i] = ids
+            if not self.dropout:
+                break
+            at = at + 1 + self.gaps(keys[live], np.array([turn]))
+            on = np.flatnonzero(at < np.fromiter((tries for _, tries in found), np.int64, len(found)))
+            live, at, turn = live[on], at[on], turn + 1
+            wanted = [(wanted[k][0], wanted[k][1] | 1 << t) for k, t in zip(on.tolist(), at.tolist(), strict=True)]
+        return [np.frombuffer(b"".join(out[b - n:b]), np.int32) for b, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
@@ -187,11 +244,10 @@ def codec_for(model: bytes, dropout: float, seed: int) -> PieceCodec:
     return _codecs[key]
 
 
-def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 17, variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 17) -> DataFrame:
     """``doc_id``, ``pieces``, ``n_pieces`` and ``lossless`` (decoding gave back the text) for every row.
 
-    The variant of a document follows from a hash of its number. Null and empty texts have
-    no pieces; repeated rows are encoded alike.
+    Every occurrence of a word draws its own skipped merges. Null and empty texts have no pieces; repeated rows are encoded alike.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model, dropout, seed)
@@ -199,11 +255,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = batch.column("text").to_pylist()
-                variant, found = batch.column("variant").to_numpy(), [None] * len(texts)
-                for v in np.unique(variant).tolist():
-                    own = np.flatnonzero(variant == v).tolist()
-                    for i, ids in zip(own, codec.encode_all([texts[i] for i in own], v), strict=True):
-                        found[i] = ids
+                found = codec.encode_all(texts, batch.column("variant").to_numpy())
                 sizes = np.fromiter(map(len, found), np.int32, len(found))
                 flat = pa.array(np.concatenate(found), pa.int32())
                 offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
@@ -212,7 +264,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed:
                     [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, flat), pa.array(sizes), pa.array(same)],
                     names=["doc_id", "pieces", "n_pieces", "lossless"])
 
-    variant = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(variants)).alias("variant")
+    variant = F.xxhash64("doc_id", "text").alias("variant")
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), variant).mapInArrow(
         run, "doc_id long, pieces array<int>, n_pieces int, lossless boolean")
 
