@@ -1,11 +1,12 @@
 """Log-probabilities of documents, by word counts and by a causal self-attention model.
 
 Word counts of the whole corpus give the base score. The model's score comes from attention
-over subwords, mixed with the frequencies of common words.
+over subwords, mixed with the frequencies of words.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
@@ -179,7 +180,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
     distinct ones, the base score adds up ``log10((c + 1) / (N + V + 1))``. Counts of up to
     ``most_common`` words go to the tasks; rarer words are joined by Spark. The attention model
     learns from all training texts. A word's probability is a mixture: ``attention_share`` from the model, the rest from
-    the frequencies of the common words.
+    its frequency in the training texts.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``. Null and
     empty texts consist of their end; repeated rows are scored each on their own.
@@ -194,7 +195,6 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (known, attention), cutter, row = held.value, Cutter(ranks), TaskContext.get().partitionId() << 40
-        total = max(1, sum(known.values()))
         for whole in batches:
             for at in range(0, len(whole), 50):
                 batch = whole.iloc[at:at + 50]
@@ -209,26 +209,31 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
                 spelled = attention.log_probabilities(np.split(pieces, places[starts[1:]]))
                 spelled = np.add.reduceat(spelled, places[:-1]) + np.log(attention_share)
                 with np.errstate(divide="ignore"):
-                    mixed = np.logaddexp(spelled, np.log((1 - attention_share) * c / total))
-                rare = [Counter([w for w in text if w not in known]) for text in texts]
+                    mixed = np.where(c > 0, np.logaddexp(spelled, np.log((1 - attention_share) * c / max(1, n))), 0)
+                rare = np.split(c == 0, starts[1:])
                 yield pd.DataFrame({
                     "row": row + np.arange(len(batch)), "doc_id": batch["doc_id"], "n_tokens": [len(t) for t in texts],
                     "n_common": np.add.reduceat((c > 0).astype(np.int64), starts), "common": np.add.reduceat(np.log10(c + 1), starts),
                     "score": np.add.reduceat(mixed, starts) / np.log(10),
-                    "rare": [list(r) for r in rare], "times": [list(r.values()) for r in rare]})
+                    "rare": [[text[i] for i in np.flatnonzero(r)] for text, r in zip(texts, rare, strict=True)],
+                    "spelled": [x[r] for x, r in zip(np.split(spelled, starts[1:]), rare, strict=True)]})
                 row += len(batch)
 
     scored = saved(spark, docs.select("doc_id", binary).mapInPandas(
-        run, "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<binary>, times array<int>"),
+        run, "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<binary>, spelled array<double>"),
         "scored-texts")
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), "x.times")
-            .join(counts.where(F.col("c") < threshold), "word")
-            .groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("rare_sum")))
+    by_count = F.log((1 - attention_share) * F.col("c") / max(1, n))
+    mixed = F.greatest("spelled", by_count) + F.log1p(F.exp(-F.abs(F.col("spelled") - by_count)))
+    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("x")).select("row", F.col("x.rare").alias("word"), "x.spelled")
+            .join(counts.where(F.col("c") < threshold), "word", "left")
+            .groupBy("row").agg(F.count("c").alias("n_rare"), F.sum(F.log10(F.col("c") + 1)).alias("rare_sum"),
+                                F.sum(F.coalesce(mixed, "spelled")).alias("rare_score")))
     zero = lambda name: F.coalesce(name, F.lit(0))
     base = F.col("common") + zero("rare_sum") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))
-    return (scored.drop("rare", "times").join(rare, "row", "left")
+    return (scored.drop("rare", "spelled").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_common") + zero("n_rare")).alias("n_known"),
-                    F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
+                    F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"),
+                    (F.col("score") + zero("rare_score") / math.log(10)).alias("score")))
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:

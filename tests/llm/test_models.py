@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from granary.llm import graph_neighbours, language_model
+from granary.llm.attention import FREQUENT, KNOWN, AttentionModel
 from granary.llm.piece_codec import read_model
 
 
@@ -25,6 +26,16 @@ def test_base_score_and_counts(spark):
             assert r["score"] < 0
 
 
+def test_rare_words_are_scored_like_common_ones(spark, monkeypatch):
+    untrained = lambda cut, counts: (AttentionModel.untrained(counts, np.zeros((KNOWN, 2 * FREQUENT), np.float32)), 0)
+    monkeypatch.setattr(language_model, "fitted_attention", untrained)
+    docs = spark.createDataFrame([(1, "one two two three three three"), (2, "two three four"), (3, "five one")], "doc_id long, text string").coalesce(1)
+    ranks = read_model(name=language_model.RANKS_FILE)
+    all_common, few = ({r["doc_id"]: r["score"] for r in language_model.score_documents(spark, docs, docs.where("doc_id < 3"), ranks, most_common=m).collect()}
+                       for m in (1000, 1))
+    assert all(abs(all_common[i] - few[i]) < 1e-4 for i in (1, 2, 3))
+
+
 def test_attention_learns_from_every_text(spark):
     ranks = read_model(name=language_model.RANKS_FILE)
     texts = spark.range(4000).select((F.col("id") % 4096).cast("int").alias("turn"), F.concat(F.lit("text "), "id").cast("binary").alias("raw"))
