@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +58,13 @@ def free_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", about: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``about`` bytes of text; a longer text is a piece of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + about, "right"))
+        yield batch.slice(at, max(end - at, 1))
+        at = max(end, at + 1)
