@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_64_intdigest
 
-from granary.llm.common import free_name, read_table
+from granary.llm.common import free_name, read_table, saved
 
 WHITE = " \t\n\x0b\x0c\r"
 HASHES = 4
@@ -150,8 +150,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least: int = 20, d
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(
         suspects, f"doc_id {id_type}, mark long, line int, key binary")
-    shared = (found.select("doc_id", "key").distinct().groupBy("key")
-              .agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= documents))
+    found = saved(spark, found, "repeated-lines")
+    shared = saved(spark, found.select("doc_id", "key").distinct().groupBy("key")
+                   .agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= documents), "shared-lines")
     dropped = (found.join(shared, "key").where(~F.col("doc_id").eqNullSafe(F.col("last")))
                .groupBy("doc_id", "mark").agg(F.collect_set("line").alias("dropped")))
     marked = docs.withColumn(mark, F.xxhash64("text")).alias("d")
