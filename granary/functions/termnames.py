@@ -2,22 +2,6 @@
 
 from __future__ import annotations
 
-# Inputs whose technical name says too little, with the name shown to users.
-TERM_NAMES = {
-    "age_cm": "Âge du chef de ménage", "sexe_cm": "Sexe du chef de ménage",
-    "instruction_cm": "Niveau d'instruction du chef de ménage", "taille_menage": "Nombre de membres",
-    "ratio_dependance": "Personnes à charge par actif", "taux_scolarisation": "Enfants scolarisés",
-    "log_revenu": "Revenu du mois", "log_depenses_alim": "Dépenses de nourriture",
-    "log_transfert_migrants": "Argent reçu de migrants", "a_transfert": "Reçoit de l'argent de migrants",
-    "diversification_revenus": "Nombre de sources de revenu", "nb_contributeurs": "Nombre de soutiens",
-    "electricite": "Électricité", "eau_amelioree": "Eau potable", "temps_eau": "Temps pour chercher l'eau",
-    "toilette_amelioree": "Latrines améliorées", "indice_logement": "État du logement",
-    "tlu": "Bétail (unités tropicales)", "superficie_emblavee": "Surface semée",
-    "mois_couverture_stocks": "Mois de réserves", "capacite_relevement": "Reprise après un choc",
-    "assistance_recue": "Aide reçue", "vente_actifs_productifs": "Biens de production vendus",
-    "rural": "Habite à la campagne", "credit": "Crédit",
-}
-
 GROUP_NAMES = {"departement": "Département", "statut_matrimonial": "Statut matrimonial",
                "activite_principale": "Activité principale", "type_choc": "Type de choc"}
 
@@ -34,7 +18,7 @@ def group_name(group: str | None) -> str | None:
 
 
 def readable_name(term: str, group: str | None = None, level: str | None = None) -> str:
-    """'group : level' for a dummy, else the input's name, else the term itself."""
+    """'group : level' for a dummy, else the input's name in plain writing."""
     if group is not None and level is not None:
         return f"{group_name(group)} : {_plain(level)}"
-    return TERM_NAMES.get(term, term)
+    return _plain(term)

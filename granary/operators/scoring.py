@@ -99,6 +99,23 @@ def term_values(bundle: Bundle, names: Column, values: Column) -> dict[str, Colu
     return out
 
 
+def term_array(bundle: Bundle, names: Column, values: Column) -> Column:
+    """The values of ``term_values`` as one array in the bundle's order.
+
+    One expression is applied to every term, which keeps the generated code small.
+    """
+    terms = F.array(*[F.struct(F.lit(t.name).alias("name"), F.lit(t.group).cast("string").alias("group"),
+                               F.lit(t.level).cast("string").alias("level"), F.lit(float(t.default)).alias("default"))
+                      for t in bundle.terms])
+
+    def value(t: Column) -> Column:
+        level = category(F.coalesce(field(names, values, t["group"]), F.lit("")))
+        dummy = F.when(has_field(names, t["group"]), F.coalesce((level == t["level"]).cast("double"), F.lit(0.0)))
+        return F.coalesce(F.when(t["group"].isNull(), number(field(names, values, t["name"]))).otherwise(dummy), t["default"])
+
+    return F.transform(terms, value)
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Upload lines with ``_names`` and ``_values``, the fields of header and line."""
     return uploads.select("*", csv_header(F.col("header")).alias("_names"),

@@ -1,24 +1,10 @@
-"""Exact path-dependent Shapley attributions of a tree ensemble, per row.
+"""Exact path-dependent Shapley attributions of a boosted ensemble, per row.
 
-Under the path-dependent value function a tree's expected output given the features
-in S follows x at splits on features in S and splits by training cover elsewhere. For
-one leaf with value v, whose path tests the distinct features U, this is
-
-    f_S(x) = v · Π_{j ∈ S} o_j(x) · Π_{j ∈ U \\ S} z_j
-
-with o_j(x) = 1 when x meets every test of the path on feature j (an interval
-lo < x_j ≤ hi) and z_j the product of the cover fractions of those tests. A feature's
-Shapley value is then a sum over leaves of
-
-    v · (o_i − z_i) · Σ_{S ⊆ U \\ {i}} |S|! (|U| − |S| − 1)! / |U|! · Π_S o_j · Π_rest z_j,
-
-the inner sum being a weighted sum of the coefficients of Π_{j ≠ i} (z_j + o_j t).
-Every path is padded to the same number of slots with null features (z = o = 1),
-which leaves the other features' values unchanged, so all leaves of all trees are
-evaluated together as numpy arrays over a block of rows.
-
-The leaf table is sized by the model (trees × leaves), not by the data; rows are
-attributed per partition with ``mapInPandas`` and never leave their task.
+Under the path-dependent value function a tree's expected output given the features in S
+follows x at splits on features in S and the training cover elsewhere. What a leaf adds to the
+attributions then depends on x only through which of its path's features meet all their tests.
+These are few, so the shares are worked out once per leaf for every combination of met features,
+and a row only looks them up.
 """
 
 from __future__ import annotations
@@ -27,135 +13,86 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-ROW_BLOCK = 16
+from granary.operators.trees import Trees
 
+ROW_BLOCK = 32
 
-@dataclass
-class LeafPaths:
-    feature: np.ndarray   # (leaves, slots) feature index per slot
-    lo: np.ndarray        # (leaves, slots) open lower bound of the path's interval
-    hi: np.ndarray        # (leaves, slots) closed upper bound
-    z: np.ndarray         # (leaves, slots) cover fraction of the path's tests
-    value: np.ndarray     # (leaves,) leaf output on the attribution scale
-    base: float           # expected output under the training cover
 
-
-def leaf_paths(nodes: pd.DataFrame, tree_weights: list[float], scale: float = 1.0) -> LeafPaths:
-    """Leaf paths of an ensemble from its node table.
-
-    ``nodes`` has one row per node: tree, id, prediction, cover, left, right (−1 at a
-    leaf), feature, threshold (a row goes left when x[feature] ≤ threshold). Tree t
-    contributes ``scale · tree_weights[t] · prediction`` at its leaves.
-    """
-    rows = []
-    base = 0.0
-    for tree, part in nodes.groupby("tree"):
-        by_id = {int(r.id): r for r in part.itertuples(index=False)}
-        weight = scale * float(tree_weights[int(tree)])
-        root_cover = float(by_id[0].cover)
-        stack = [(0, {})]
+@dataclass
+class LeafShares:
+    feature: np.ndarray  # (leaves, slots): the path's features, padded with tests that always hold
+    lo: np.ndarray       # (leaves, slots): the tests hold for lo < x <= hi
+    hi: np.ndarray
+    share: np.ndarray    # (leaves, 2 ** slots, slots): attribution for each combination of held tests
+    base: float          # expected log-odds under the training cover
+
+
+def leaf_shares(trees: Trees) -> LeafShares:
+    """Table of the leaves of ``trees``; made for shallow trees, as it doubles with every feature on a path."""
+    leaves, base = [], trees.base
+    for root in trees.roots.tolist():
+        stack = [(root, {})]
         while stack:
-            node_id, tests = stack.pop()
-            node = by_id[node_id]
-            if int(node.left) < 0:
-                v = weight * float(node.prediction)
-                base += v * float(node.cover) / root_cover
-                rows.append((v, tests))
+            at, tests = stack.pop()
+            f = int(trees.feature[at])
+            if f < 0:
+                leaves.append((float(trees.value[at]), tests))
+                base += trees.value[at] * trees.cover[at] / trees.cover[root]
                 continue
-            f, t, c = int(node.feature), float(node.threshold), float(node.cover)
-            left, right = by_id[int(node.left)], by_id[int(node.right)]
+            left, cut = int(trees.left[at]), float(trees.cut[at])
             lo, hi, z = tests.get(f, (-math.inf, math.inf, 1.0))
-            go_left = dict(tests)
-            go_left[f] = (lo, min(hi, t), z * float(left.cover) / c)
-            go_right = dict(tests)
-            go_right[f] = (max(lo, t), hi, z * float(right.cover) / c)
-            stack.append((int(node.left), go_left))
-            stack.append((int(node.right), go_right))
-    slots = max([len(tests) for _, tests in rows] + [1])
-    n = len(rows)
-    feature = np.zeros((n, slots), dtype="int64")
-    lo = np.full((n, slots), -np.inf)
-    hi = np.full((n, slots), np.inf)
-    z = np.ones((n, slots))
-    value = np.zeros(n)
-    for i, (v, tests) in enumerate(rows):
-        value[i] = v
-        for s, (f, (a, b, frac)) in enumerate(sorted(tests.items())):
-            feature[i, s], lo[i, s], hi[i, s], z[i, s] = f, a, b, frac
-    return LeafPaths(feature, lo, hi, z, value, base)
-
-
-def _slot_weights(slots: int) -> np.ndarray:
-    """|S|! (D − |S| − 1)! / D! for |S| = 0 .. D − 1."""
-    return np.array([math.factorial(s) * math.factorial(slots - s - 1) / math.factorial(slots)
-                     for s in range(slots)])
-
-
-def shapley_values(x: np.ndarray, paths: LeafPaths, n_features: int) -> np.ndarray:
-    """(rows, features) Shapley values of the ensemble for the rows of ``x``."""
-    slots = paths.feature.shape[1]
-    weights = _slot_weights(slots)
-    leaves = paths.feature.shape[0]
-    onehot = np.zeros((leaves * slots, n_features))
-    onehot[np.arange(leaves * slots), paths.feature.ravel()] = 1.0
-    out = np.zeros((x.shape[0], n_features))
-    z = paths.z[None, :, :]
-    for start in range(0, x.shape[0], ROW_BLOCK):
-        xb = x[start:start + ROW_BLOCK]
-        xv = xb[:, paths.feature]
-        o = ((xv > paths.lo) & (xv <= paths.hi)).astype("float64")
-        contrib = np.empty_like(o)
-        for i in range(slots):
-            poly = [np.ones(o.shape[:2])]
-            for j in range(slots):
-                if j == i:
-                    continue
-                zj, oj = z[:, :, j], o[:, :, j]
-                nxt = [poly[0] * zj]
-                for s in range(1, len(poly)):
-                    nxt.append(poly[s] * zj + poly[s - 1] * oj)
-                nxt.append(poly[-1] * oj)
-                poly = nxt
-            acc = sum(weights[s] * poly[s] for s in range(slots))
-            contrib[:, :, i] = acc * (o[:, :, i] - z[:, :, i])
-        contrib *= paths.value[None, :, None]
-        out[start:start + ROW_BLOCK] = contrib.reshape(xb.shape[0], -1) @ onehot
+            stack.append((left, tests | {f: (lo, min(hi, cut), z * trees.cover[left] / trees.cover[at])}))
+            stack.append((left + 1, tests | {f: (max(lo, cut), hi, z * trees.cover[left + 1] / trees.cover[at])}))
+    slots = max([len(tests) for _, tests in leaves] + [1])
+    shape = (len(leaves), slots)
+    feature, lo, hi, z = np.zeros(shape, np.int64), np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
+    for i, (_, tests) in enumerate(leaves):
+        for s, (f, test) in enumerate(tests.items()):
+            feature[i, s] = f
+            lo[i, s], hi[i, s], z[i, s] = test
+    value = np.array([v for v, _ in leaves])
+    return LeafShares(feature, lo, hi, combinations(z) * value[:, None, None], float(base))
+
+
+def combinations(z: np.ndarray) -> np.ndarray:
+    """Shapley shares of a leaf of value 1 for every combination of held tests.
+
+    With o = 1 for a held test and z for the share of training rows that pass it, feature i gets
+    (o_i - z_i) times the sum over subsets S of the others of |S|! (n - |S| - 1)! / n! times the
+    product of o in S and of z outside. That sum is read off the polynomial with factors z + o t.
+    """
+    slots = z.shape[1]
+    held = (np.arange(1 << slots)[:, None] >> np.arange(slots) & 1).astype(float)
+    weights = [math.factorial(s) * math.factorial(slots - s - 1) / math.factorial(slots) for s in range(slots)]
+    out = np.empty((len(z), 1 << slots, slots))
+    for i in range(slots):
+        terms = np.zeros((slots, len(z), 1 << slots))
+        terms[0] = 1
+        for j in range(slots):
+            if j != i:
+                higher = terms[:-1] * held[:, j]
+                terms *= z[:, j, None]
+                terms[1:] += higher
+        out[:, :, i] = np.tensordot(weights, terms, 1) * (held[:, i] - z[:, i, None])
     return out
 
 
-def attribute(rows: DataFrame, paths: LeafPaths, names: list[str],
-              key: str = "menage") -> DataFrame:
-    """Long table (key, feature, value, phi, base) for rows (key, x array<double>)."""
-    n_features = len(names)
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["x"].to_numpy()).astype("float64")
-            phi = shapley_values(x, paths, n_features)
-            yield pd.DataFrame({
-                key: np.repeat(pdf[key].to_numpy(), n_features),
-                "feature": np.tile(np.array(names, dtype=object), len(pdf)),
-                "value": x.ravel(), "phi": phi.ravel(),
-                "base": np.full(len(pdf) * n_features, paths.base)})
-
-    schema = f"{key} long, feature string, value double, phi double, base double"
-    return rows.select(key, "x").mapInPandas(run, schema)
-
-
-def ensemble_nodes(saved: DataFrame) -> pd.DataFrame:
-    """The node table of a saved MLlib tree ensemble (its ``data`` folder), collected:
-    it is sized by the model. Cover is the weighted training count of the node."""
-    return saved.select(
-        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurityStats")[0].alias("cover"),
-        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-    ).toPandas()
+def shapley_values(x: np.ndarray, leaves: LeafShares, n_features: int) -> np.ndarray:
+    """(rows, features) attributions to the log-odds; with ``base`` they add up to it."""
+    slots = leaves.feature.shape[1]
+    out = np.zeros((len(x), n_features))
+    flat = leaves.feature.ravel()
+    order = np.argsort(flat, kind="stable")
+    features, starts = np.unique(flat[order], return_index=True)
+    first = np.arange(len(leaves.feature)) << slots
+    shares = leaves.share.reshape(-1, slots)
+    for at in range(0, len(x), ROW_BLOCK):
+        own = x[at:at + ROW_BLOCK]
+        place = np.broadcast_to(first, (len(own), len(first))).copy()
+        for s in range(slots):
+            value = own[:, leaves.feature[:, s]]
+            place += ((value > leaves.lo[:, s]) & (value <= leaves.hi[:, s])).astype(np.int64) << s
+        found = shares[place].reshape(len(own), -1)
+        out[at:at + ROW_BLOCK, features] = np.add.reduceat(found[:, order], starts, axis=1)
+    return out

@@ -3,13 +3,10 @@ bundle, and exact Shapley attributions of the boosted model."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.operators.ranking import kth_row
-from granary.operators.treeshap import attribute, ensemble_nodes, leaf_paths
 from granary.plans.scoring import linear_attributions, scored_lines
 
 
@@ -86,23 +83,13 @@ def household_features(spark: SparkSession, folder: str) -> tuple[DataFrame, lis
 def tree_attributions(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Exact path-dependent Shapley values of the boosted model for every household, on
     the log-odds scale: per (menage, feature) the feature value and its phi; with the
-    shared ``base`` the phis of a household add up to its log-odds.
-
-    The fitted model is written to the session's checkpoint folder and its node table
-    read back (sized by the model); households are attributed per partition.
-    """
+    shared ``base`` the phis of a household add up to its log-odds."""
     from granary.plans import models as md
-    from granary.session import checkpoint_dir
-
-    frame, _ = md.training_frame(spark, folder, seed)
-    model = md.boosted_model(frame, seed)
-    path = f"{checkpoint_dir(spark).rstrip('/')}/boosting-{uuid.uuid4().hex}"
-    model.write().save(path)
-    nodes = ensemble_nodes(spark.read.parquet(f"{path}/data"))
-    # the classifier's margin m gives P(y = 1) = 1 / (1 + exp(-2m)): log-odds are 2m
-    paths = leaf_paths(nodes, list(model.treeWeights), scale=2.0)
-    rows, names = household_features(spark, folder)
-    return attribute(rows, paths, names)
+    from granary.plans.bundles import attributions
+
+    frame, names = md.training_frame(spark, folder, seed)
+    rows, _ = household_features(spark, folder)
+    return attributions(rows, md.boosted_model(frame, names, seed))
 
 
 def tree_attribution_importance(spark: SparkSession, folder: str, top: int = 15,

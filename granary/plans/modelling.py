@@ -2,92 +2,49 @@
 
 from __future__ import annotations
 
-import itertools
 import json
-import random
 import uuid
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.bands import RISK_CUTS
 from granary.operators import evaluation as ev
 from granary.operators.isotonic import apply_isotonic, fit_isotonic
 from granary.plans import models as md
+from granary.plans.bundles import attributions, model_inputs, save_bundle
 from granary.plans.evaluation import model_comparison
+from granary.plans.explain import importance
 from granary.session import checkpoint_dir
 
-# Search grids. Forest: trees, features tried per split, smallest leaf, depth (MLlib
-# caps depth at 30, which stands for unlimited depth). Boosting: depth, learning rate,
-# row sampling, feature sampling, trees, minimum gain to split, L2 penalty has no
-# MLlib counterpart and is left out.
-FOREST_GRID = {"numTrees": [300, 500, 1000], "featureSubsetStrategy": ["2", "5", "8", "sqrt"],
-               "minInstancesPerNode": [1, 5, 10], "maxDepth": [30, 20]}
-BOOSTING_GRID = {"maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05, 0.1],
-                 "subsamplingRate": [0.7, 0.8, 1.0], "featureSubsetStrategy": ["0.7", "0.8", "1.0"],
-                 "maxIter": [300, 500], "minInfoGain": [0.0, 0.1, 0.5]}
-SEARCH_SIZE = {"forest": 20, "boosting": 30}
-
-
-def sample_settings(grid: dict, n: int, seed: int) -> list[dict]:
-    """``n`` distinct settings drawn from the grid's product with a seeded generator."""
-    keys = list(grid)
-    product = [dict(zip(keys, combo)) for combo in itertools.product(*grid.values())]
-    rng = random.Random(seed)
-    return rng.sample(product, min(n, len(product)))
-
-
-def _estimator(model: str, seed: int):
-    if model == "forest":
-        return RandomForestClassifier(featuresCol="features", labelCol="label",
-                                      weightCol="balanced", seed=seed)
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="boost",
-                         lossType="logistic", seed=seed)
-
 
 def random_search(spark: SparkSession, folder: str, models=("forest", "boosting"),
                   seed: int = 42, folds: int = 10) -> DataFrame:
     """Mean fold AUROC of seeded random settings per tree model, folds by cluster."""
-    frame, _ = md.training_frame(spark, folder, seed)
-    train = frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull()).join(
-        md.group_folds(spark, folder, folds, seed).select("menage", "fold"), "menage").persist()
+    frame, names = md.training_frame(spark, folder, seed)
     rows = []
     for model in models:
-        est = _estimator(model, seed)
-        grid = FOREST_GRID if model == "forest" else BOOSTING_GRID
-        settings = sample_settings(grid, SEARCH_SIZE[model], seed)
-        maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, foldCol="fold",
-                            evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
-                            numFolds=folds, parallelism=8, seed=seed)
-        metrics = cv.fit(train).avgMetrics
-        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-        for i, (s, m) in enumerate(zip(settings, metrics)):
-            rows.append((model, i + 1, json.dumps(s, sort_keys=True), float(m), i == best))
+        found = md.search_settings(spark, folder, frame, names, model, seed, folds)
+        best = md.best_setting(found)
+        rows += [(model, i + 1, json.dumps(s, sort_keys=True), mean, i == best) for i, (s, mean) in enumerate(found)]
     return spark.createDataFrame(rows, "model string, setting int, params string, "
                                        "mean_auroc double, best boolean")
 
 
-def _scores(model_name: str, scored: DataFrame) -> DataFrame:
-    return scored.select(F.lit(model_name).alias("model"), "menage",
-                         vector_to_array("probability")[1].alias("score"),
-                         F.col("y").cast("int").alias("y"), "split")
+def _scores(name: str, model, frame: DataFrame) -> DataFrame:
+    return md.with_score(model, frame).select(F.lit(name).alias("model"), "menage", "score",
+                                              F.col("y").cast("int").alias("y"), "split")
 
 
 def fit_candidates(spark: SparkSession, folder: str, seed: int = 42, folds: int = 10):
     """The three candidate models and their scores on every split's rows."""
     frame, names = md.training_frame(spark, folder, seed)
     enet, std, *_ = md.elastic_net_search(spark, folder, frame, names, seed, folds)
-    forest = md.forest_model(frame, seed)
-    boosting = md.boosted_model(frame, seed)
-    scores = (_scores("logit", enet.transform(std))
-              .unionByName(_scores("forest", forest.transform(frame)))
-              .unionByName(_scores("boosting", boosting.transform(frame))))
-    return {"logit": enet, "forest": forest, "boosting": boosting}, scores.persist(), names
+    forest = md.forest_model(spark, folder, frame, names, seed, folds)
+    boosting = md.boosted_model(frame, names, seed)
+    scores = (_scores("logit", enet, std).unionByName(_scores("forest", forest, frame))
+              .unionByName(_scores("boosting", boosting, frame)))
+    return {"logit": enet, "forest": forest, "boosting": boosting}, scores.persist(), frame, names
 
 
 def train_select_calibrate(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -96,7 +53,7 @@ def train_select_calibrate(spark: SparkSession, folder: str, out_dir: str | None
     calibrate it on the calibration rows and save the bundle under ``out_dir`` (a new
     folder under the session's checkpoint folder when not given)."""
     out = (out_dir or f"{checkpoint_dir(spark).rstrip('/')}/model-{uuid.uuid4().hex}").rstrip("/")
-    fitted, scores, names = fit_candidates(spark, folder, seed, folds)
+    fitted, scores, frame, names = fit_candidates(spark, folder, seed, folds)
     holdout = scores.filter(F.col("split") == "holdout").drop("split")
     holdout.write.partitionBy("model").parquet(f"{out}/holdout_scores")
     table = model_comparison(holdout).persist()
@@ -104,30 +61,21 @@ def train_select_calibrate(spark: SparkSession, folder: str, out_dir: str | None
     chosen = table.filter("chosen").first()["model"]
     calib_rows = scores.filter((F.col("split") == "calibration") & (F.col("model") == chosen))
     intervals = fit_isotonic(calib_rows, "score", "y")
-    save_bundle(spark, out, fitted[chosen], intervals, names, chosen)
+    save_bundle(spark, out, fitted[chosen], intervals, model_inputs(spark, folder, frame, names), chosen)
     return table.select("model", "auroc", F.col("ci_low").alias("auroc_low"),
                         F.col("ci_high").alias("auroc_high"), "recall", "brier", "chosen")
 
 
-def save_bundle(spark: SparkSession, out: str, model, intervals: DataFrame,
-                names: list[str], kind: str, extra: dict | None = None) -> None:
-    """Model, calibration intervals, feature schema and risk cuts under ``out``."""
-    model.write().save(f"{out}/model")
-    intervals.write.parquet(f"{out}/calibrator")
-    meta = {"model": kind, "features": names, "risk_cuts": list(RISK_CUTS)} | (extra or {})
-    spark.createDataFrame([(json.dumps(meta),)], "bundle string").write.text(f"{out}/bundle")
-
-
-def export_model_bundle(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        seed: int = 42) -> DataFrame:
-    """Refit boosting with the fixed settings, calibrate it on the calibration rows and
-    save model, calibrator, schema, hold-out metrics, risk cuts and the 15 most
-    important features. Returns the saved feature importance table."""
-    out = (out_dir or f"{checkpoint_dir(spark).rstrip('/')}/bundle-{uuid.uuid4().hex}").rstrip("/")
+def train_bundle(spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = 42) -> str:
+    """Refit boosting with the settings in use, calibrate it on the calibration rows and save the
+    model, the calibration map, the inputs with their defaults, hold-out metrics, risk cuts and the
+    15 most important features. Returns the bundle's folder (by default a new one under the
+    session's checkpoint folder)."""
+    out = (out_dir or f"{checkpoint_dir(spark)}/bundle-{uuid.uuid4().hex}").rstrip("/")
     frame, names = md.training_frame(spark, folder, seed)
-    model = md.boosted_model(frame, seed)
-    scores = _scores("boosting", model.transform(frame)).persist()
-    calib = fit_isotonic(scores.filter(F.col("split") == "calibration"), "score", "y")
+    model = md.boosted_model(frame, names, seed)
+    scores = _scores("boosting", model, frame).persist()
+    calib = fit_isotonic(scores.filter(F.col("split") == "calibration"), "score", "y").persist()
     hold = scores.filter(F.col("split") == "holdout")
     calibrated = apply_isotonic(hold.select("menage", "y", "score"), calib, "score", "cal")
     metrics = (ev.auroc_delong(ev.score_counts(hold.select("model", "menage", "score", "y")))
@@ -136,15 +84,21 @@ def export_model_bundle(spark: SparkSession, folder: str, out_dir: str | None =
                                                 F.col("cal").alias("score"), "y"))
                      .withColumnRenamed("brier", "brier_calibrated").drop("n"), "model"))
     m = metrics.first().asDict()
-    importances = model.featureImportances.toArray()
-    top = sorted(zip(names, importances), key=lambda t: (-t[1], t[0]))[:15]
-    save_bundle(spark, out, model, calib, names, "boosting",
-                {"metrics": {k: v for k, v in m.items() if k != "model"},
-                 "top_features": [t[0] for t in top]})
-    schema = md.scoring_schema(spark, folder)
-    schema.write.parquet(f"{out}/schema")
-    return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(top)],
-                                 "rank int, feature string, importance double")
+    phi = attributions(frame.filter(F.col("split") == "holdout").withColumn("x", vector_to_array("features")), model)
+    top = importance(phi.select(F.col("feature").alias("term"), "value", "phi"))
+    save_bundle(spark, out, model, calib, model_inputs(spark, folder, frame, names), "boosting",
+                {"metrics": {k: v for k, v in m.items() if k != "model"}})
+    top.select("rank", F.col("term").alias("feature"), F.col("mean_abs").alias("importance")).write.parquet(f"{out}/top_features")
+    md.scoring_schema(spark, folder).write.parquet(f"{out}/schema")
+    for rows in (scores, calib, frame):
+        rows.unpersist()
+    return out
+
+
+def export_model_bundle(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        seed: int = 42) -> DataFrame:
+    """Save the scoring bundle (see ``train_bundle``); returns its table of important features."""
+    return spark.read.parquet(f"{train_bundle(spark, folder, out_dir, seed)}/top_features").orderBy("rank")
 
 
 def outcome_sensitivity(spark: SparkSession, folder: str, seed: int = 42,
@@ -157,11 +111,10 @@ def outcome_sensitivity(spark: SparkSession, folder: str, seed: int = 42,
         prevalence = frame.agg(F.avg("label")).first()[0]
         enet, std, *_ = md.elastic_net_search(spark, folder, frame, names, seed, folds,
                                               outcome=outcome)
-        boosting = md.boosted_model(frame, seed)
+        boosting = md.boosted_model(frame, names, seed)
         aucs = {}
-        for name, scored in (("logit", enet.transform(std)), ("boosting",
-                                                              boosting.transform(frame))):
-            hold = _scores(name, scored).filter(F.col("split") == "holdout")
+        for name, model, rows_ in (("logit", enet, std), ("boosting", boosting, frame)):
+            hold = _scores(name, model, rows_).filter(F.col("split") == "holdout")
             aucs[name] = ev.auroc_delong(ev.score_counts(hold)).first()["auroc"]
         rows.append((outcome, float(prevalence), float(aucs["logit"]), float(aucs["boosting"]),
                      aucs["boosting"] >= aucs["logit"]))

@@ -1,17 +1,19 @@
 """Model fitting: split, training weights, cluster folds, logit, forest and boosting.
 
-Fits use Spark MLlib estimators on an assembled feature vector, so training is
-distributed over the training rows. Quantities sized by the number of features (the
-sandwich covariance of the logit) are reduced to small matrices before they reach
-the driver.
+The logit is fitted with Spark MLlib on an assembled feature vector, so its training is
+distributed over the training rows. Tree ensembles learn from a bounded sample of them (see
+:mod:`granary.operators.tree_fits`). Quantities sized by the number of features (the sandwich
+covariance of the logit) are reduced to small matrices before they reach the driver.
 """
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 from granary.functions.distributions import norm_two_sided
 from granary.operators.logit_search import search_logit
 from granary.operators.ranking import prefix_sums
+from granary.operators.tree_fits import (SEARCH_ROWS, fit_all, fit_forest, labelled_sample, search_trees,
+                                         tree_score)
+from granary.operators.trees import Trees
 from granary.plans.analytic import CATEGORICAL, NUMERIC, derive_analytic_table
 
 TRAIN_SHARE = 0.7
@@ -136,39 +141,76 @@ def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: st
     return assembled.withColumn("label", F.col("y").cast("double")).persist(), names
 
 
-def _holdout_scores(model, frame: DataFrame) -> DataFrame:
-    scored = model.transform(frame.filter(F.col("split") == "holdout"))
-    return scored.select("menage", "y", vector_to_array("probability")[1].alias("score"))
+def with_score(model, frame: DataFrame) -> DataFrame:
+    """``frame`` with ``score``, the probability of insecurity under a fitted model."""
+    if isinstance(model, Trees):
+        return frame.withColumn("score", tree_score(frame.sparkSession, model))
+    return model.transform(frame).withColumn("score", vector_to_array("probability")[1])
 
 
-BOOSTING_SETTINGS = {"maxIter": 500, "maxDepth": 5, "stepSize": 0.01, "subsamplingRate": 0.7,
-                     "featureSubsetStrategy": "0.7"}
+def holdout_scores(model, frame: DataFrame) -> DataFrame:
+    return with_score(model, frame.filter(F.col("split") == "holdout")).select("menage", "y", "score")
 
 
-def boosted_model(frame: DataFrame, seed: int = 42, settings=None):
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="boost",
-                        lossType="logistic", seed=seed, **(settings or BOOSTING_SETTINGS))
-    return gbt.fit(frame.filter((F.col("split") == "train") & F.col("boost").isNotNull()))
+def training_rows(frame: DataFrame, weight: str) -> DataFrame:
+    return frame.filter((F.col("split") == "train") & F.col(weight).isNotNull())
 
 
-def fit_boosted_trees(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    frame, _ = training_frame(spark, folder, seed)
-    return _holdout_scores(boosted_model(frame, seed), frame)
+# The settings in use, found by a search of the grid below over ten folds of clusters.
+BOOSTING_SETTINGS = {"trees": 500, "depth": 5, "rate": 0.01, "rows": 0.7, "columns": 0.7, "min_gain": 0.1, "penalty": 1.0}
+
+NO_LIMIT = 1000
+# Forest: trees, features tried per split (the last is the root of their number), smallest leaf, depth.
+FOREST_GRID = {"trees": [300, 500, 1000], "per_node": [2, 5, 8, None], "min_rows": [1, 5, 10], "depth": [NO_LIMIT, 20, 40]}
+BOOSTING_GRID = {"depth": [3, 5, 7], "rate": [0.01, 0.05, 0.1], "rows": [0.7, 0.8, 1.0], "columns": [0.7, 0.8, 1.0],
+                 "trees": [300, 500], "min_gain": [0.0, 0.1, 0.5], "penalty": [0.5, 1.0, 2.0]}
+SEARCHES = {"forest": (FOREST_GRID, 20, "balanced"), "boosting": (BOOSTING_GRID, 30, "boost")}
+
+
+def sample_settings(grid: dict, n: int, seed: int, features: int) -> list[dict]:
+    """``n`` distinct settings drawn from the grid's product with a seeded generator."""
+    product = [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
+    drawn = random.Random(seed).sample(product, min(n, len(product)))
+    return [s | {"per_node": s["per_node"] or int(features**0.5)} if "per_node" in s else s for s in drawn]
+
+
+def search_settings(spark: SparkSession, folder: str, frame: DataFrame, names: list[str], kind: str, seed: int = 42,
+                    folds: int = 10, grid: dict | None = None, most: int = SEARCH_ROWS) -> list[tuple[dict, float | None]]:
+    """Settings of a tree model drawn from its grid, each with its mean AUROC over folds of whole clusters.
+
+    The search learns from at most about ``most`` labelled households.
+    """
+    own_grid, n, weight = SEARCHES[kind]
+    rows = training_rows(frame, weight).join(group_folds(spark, folder, folds, seed).select("menage", "fold"), "menage")
+    settings = sample_settings(grid or own_grid, n, seed, len(names))
+    found = {r["setting"]: r["mean_auroc"] for r in search_trees(spark, kind, labelled_sample(rows, weight, most), settings, seed).collect()}
+    return [(s, found.get(i)) for i, s in enumerate(settings)]
+
+
+def best_setting(found: list[tuple[dict, float | None]]) -> int:
+    """Place of the highest mean AUROC, the first one on ties."""
+    return max(range(len(found)), key=lambda i: (-1.0 if found[i][1] is None else found[i][1], -i))
+
 
+def boosted_model(frame: DataFrame, names: list[str], seed: int = 42, settings: dict | None = None) -> Trees:
+    sample = labelled_sample(training_rows(frame, "boost"), "boost")
+    return fit_all(frame.sparkSession, [sample], [("boosting", 0, seed, settings or BOOSTING_SETTINGS)], names)[0]
 
-FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 8, "minInstancesPerNode": 5,
-                   "featureSubsetStrategy": "sqrt"}
 
+def forest_model(spark: SparkSession, folder: str, frame: DataFrame, names: list[str], seed: int = 42, folds: int = 10) -> Trees:
+    """A random forest with the settings that the search finds best."""
+    found = search_settings(spark, folder, frame, names, "forest", seed, folds)
+    return fit_forest(spark, labelled_sample(training_rows(frame, "balanced"), "balanced"), seed, found[best_setting(found)][0], names)
 
-def forest_model(frame: DataFrame, seed: int = 42, settings=None):
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="balanced",
-                                seed=seed, **(settings or FOREST_SETTINGS))
-    return rf.fit(frame.filter((F.col("split") == "train") & F.col("balanced").isNotNull()))
+
+def fit_boosted_trees(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    frame, names = training_frame(spark, folder, seed)
+    return holdout_scores(boosted_model(frame, names, seed), frame)
 
 
 def fit_random_forest(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    frame, _ = training_frame(spark, folder, seed)
-    return _holdout_scores(forest_model(frame, seed), frame)
+    frame, names = training_frame(spark, folder, seed)
+    return holdout_scores(forest_model(spark, folder, frame, names, seed), frame)
 
 
 L1_RATIOS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)

@@ -55,11 +55,16 @@ def read_area_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_areas(spark: SparkSession, folder: str, model: str = "boosting") -> DataFrame:
+    """The shapes matched with each commune's mean score of ``model``."""
+    return match_communes(spark, folder, commune_risk(spark, folder, model))
+
+
+def match_communes(spark: SparkSession, folder: str, risks: DataFrame) -> DataFrame:
     """Every shape with its commune's risk (NULL when unmatched), plus communes with a
-    risk but no shape."""
+    risk but no shape. ``risks`` has commune, risk and n."""
     shapes = read_table(spark, folder, "area_shapes").dropDuplicates(["feature_id"]).select(
         "feature_id", "shape_name", normalize_name(F.col("shape_name")).alias("name_key"))
-    risk = commune_risk(spark, folder, model).join(commune_names(spark, folder), "commune", "left")
+    risk = risks.join(commune_names(spark, folder), "commune", "left")
     matched = shapes.join(risk, "name_key", "left").select("feature_id", "shape_name",
                                                            "commune", "risk", "n")
     unmapped = risk.join(shapes, "name_key", "left_anti").select(
@@ -97,15 +102,19 @@ def natural_breaks(spark: SparkSession, folder: str, classes: int = 4) -> DataFr
 
 
 def area_risk_map(spark: SparkSession, folder: str) -> DataFrame:
-    m = match_areas(spark, folder).filter(F.col("feature_id").isNotNull())
-    return m.select("feature_id", "shape_name", "commune", "risk",
-                    F.round(F.col("risk") * 100, 1).alias("risk_pct"),
-                    risk_band(F.col("risk"), closed="right").alias("band"))
+    return banded_areas(match_areas(spark, folder))
+
+
+def banded_areas(matched: DataFrame) -> DataFrame:
+    """The shapes among matched areas, with risk in percent and band."""
+    return matched.filter(F.col("feature_id").isNotNull()).select(
+        "feature_id", "shape_name", "commune", "risk", F.round(F.col("risk") * 100, 1).alias("risk_pct"),
+        risk_band(F.col("risk"), closed="right").alias("band"))
 
 
-def map_features(spark: SparkSession, folder: str) -> DataFrame:
+def map_features(spark: SparkSession, folder: str, matched: DataFrame | None = None) -> DataFrame:
     """One GeoJSON Feature text per area: MultiPolygon geometry, risk and band."""
-    rows = area_risk_map(spark, folder).join(
+    rows = banded_areas(matched or match_areas(spark, folder)).join(
         read_area_shapes(spark, folder).select("feature_id", "coords"), "feature_id")
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -116,10 +125,9 @@ def map_features(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("feature_id", F.to_json(feature).alias("feature"))
 
 
-def map_report(spark: SparkSession, folder: str) -> DataFrame:
+def map_report(matched: DataFrame) -> DataFrame:
     """Counts of matched shapes, unmatched shapes and communes without a shape."""
-    m = match_areas(spark, folder)
-    return m.agg(
+    return matched.agg(
         F.count_if(F.col("feature_id").isNotNull() & F.col("risk").isNotNull()).alias("matched"),
         F.count_if(F.col("feature_id").isNotNull() & F.col("risk").isNull())
         .alias("unmatched_shapes"),
@@ -130,7 +138,7 @@ def write_area_map(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Write the map as GeoJSON feature lines and the match report as JSON."""
     map_features(spark, folder).select("feature").write.mode("overwrite").text(
         f"{out_dir.rstrip('/')}/features")
-    map_report(spark, folder).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/report")
+    map_report(match_areas(spark, folder)).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/report")
 
 
 # Reference SQL (DuckDB dialect) of the area risk rollup.
