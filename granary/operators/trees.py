@@ -38,28 +38,40 @@ class Trees:
     cover: np.ndarray
     features: list[str] = field(default_factory=list)
 
-    def outputs(self, x: np.ndarray, depth: int = 10**6):
-        """The value that each tree gives every row, tree by tree."""
-        rows = np.arange(len(x))
-        for root in self.roots:
-            node = np.full(len(x), root)
-            live, level = rows, 0
-            while level < depth and len(live):
-                at = node[live]
-                inner = self.feature[at] >= 0
-                live, at = live[inner], at[inner]
-                node[live] = self.left[at] + (x[live, self.feature[at]] > self.cut[at])
-                level += 1
-            yield self.value[node]
+    def outputs(self, x: np.ndarray, depths: tuple[int, ...] = (10**6,)) -> np.ndarray:
+        """The value that each tree, cut off at each of the rising ``depths``, gives every row: (depths, trees, rows)."""
+        node = np.repeat(self.roots.astype(np.int64), len(x))
+        row = np.tile(np.arange(len(x)), len(self.roots))
+        live, out = np.arange(len(node)), []
+        for level in range(depths[-1] + 1):
+            if level == depths[len(out)]:
+                out.append(self.value[node])
+                if len(out) == len(depths):
+                    break
+            feature = self.feature[node[live]]
+            inner = feature >= 0
+            if not inner.all():
+                live, feature = live[inner], feature[inner]
+            if not len(live):
+                break
+            at = node[live]
+            node[live] = self.left[at] + (x[row[live], feature] > self.cut[at])
+        out += [self.value[node]] * (len(depths) - len(out))
+        return np.stack(out).reshape(len(depths), len(self.roots), len(x))
+
+    def total(self, x: np.ndarray) -> np.ndarray:
+        """Sum of all trees' values, over blocks of rows."""
+        step = max(1, 2_000_000 // max(len(self.roots), 1))
+        return np.concatenate([np.zeros(0), *(self.outputs(x[i:i + step])[0].sum(axis=0) for i in range(0, len(x), step))])
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         """Log-odds of a boosted ensemble."""
-        return self.base + sum(self.outputs(x), np.zeros(len(x)))
+        return self.base + self.total(x)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         if self.kind == "boosting":
             return 1 / (1 + np.exp(-self.margin(x)))
-        return sum(self.outputs(x), np.zeros(len(x))) / max(len(self.roots), 1)
+        return self.total(x) / max(len(self.roots), 1)
 
 
 @dataclass
@@ -93,6 +105,7 @@ class Grower:
         self.parts: list[tuple[np.ndarray, ...]] = []
         self.roots: list[int] = []
         self.size = 0
+        self.sizes = np.array([len(c) + 1 for c in data.cuts])
         self.cuts = np.zeros((len(data.cuts), data.bins))
         for own, cuts in zip(self.cuts, data.cuts, strict=True):
             own[:len(cuts)] = cuts
@@ -106,22 +119,26 @@ class Grower:
         often a row was drawn. Splits use ``columns``, or ``per_node`` of them drawn anew for each
         node. Returns feature, last code on the left, left child and value of the new nodes.
         """
-        bins = self.data.bins
         node = np.zeros(len(rows), np.int64) if tree is None else tree  # which open node each row is in
         totals = [np.stack([np.bincount(node, x, trees) for x in (grad, weight)], axis=1)]
         feature, last, left = np.full(trees, -1, np.int32), np.zeros(trees, np.int32), np.zeros(trees, np.int32)
         ids, depths, draws = np.arange(trees), np.zeros(trees, np.int64), np.zeros(trees, np.int64)
-        codes = None if self.per_node else self.data.codes[np.ix_(rows, columns)] + np.arange(len(columns)) * bins
+        codes = None if self.per_node else self.data.codes[np.ix_(rows, columns)]
+        cells = None
         while len(ids) and len(rows):
             if self.per_node:
                 drawn = np.argpartition(rng.random((len(ids), len(columns)), np.float32), self.per_node - 1, axis=1)
                 chosen = columns[drawn[:, :self.per_node]]
-                codes = self.data.codes[rows[:, None], chosen[node]] + np.arange(self.per_node) * bins
+                codes = self.data.codes[rows[:, None], chosen[node]]
             else:
                 chosen = np.broadcast_to(columns, (len(ids), len(columns)))
-            gain, place, lower, whole = self.best(codes, node, grad, weight, times, len(ids))
-            which, code = np.divmod(place, bins)
-            split = np.flatnonzero(gain > max(self.min_gain, 1e-12))
+            if cells is None:
+                values = [grad, weight]
+                if self.min_rows > 1:
+                    values.append(np.ones(len(rows)) if times is None else times)
+                cells = self.cells(codes, node, chosen, values)
+            gain, which, code, lower, whole = self.best(cells, chosen)
+            split = np.flatnonzero(gain > max(self.min_gain, 1e-9))
             first_kid = len(feature)
             feature[ids[split]] = chosen[split, which[split]]
             last[ids[split]] = code[split]
@@ -145,7 +162,7 @@ class Grower:
             draws = np.append(np.zeros(len(kids), np.int64), draws[again] + 1)
             if not len(ids):
                 break
-            above = codes[np.arange(len(rows)), which[node]] > place[node]
+            above = codes[np.arange(len(rows)), which[node]] > code[node]
             node = place_of.ravel()[2 * node + above]
             if self.min_rows > 1:  # nodes with too few rows for two children are closed
                 held = np.bincount(node + 1, times, len(ids) + 1)[1:]
@@ -159,6 +176,8 @@ class Grower:
                 rows, grad, weight, node = rows[on], grad[on], weight[on], node[on]
                 times = times if times is None else times[on]
                 codes = None if self.per_node else codes[on]
+            cells = None if self.per_node or self.min_rows > 1 else self.from_parents(
+                [x.reshape(len(chosen), -1)[split] for x in cells], codes, node, chosen, grad, weight)
         g, h = np.concatenate(totals).T
         value = rate * g / np.maximum(h + self.penalty, 1e-300)
         cut = np.zeros(len(feature))
@@ -178,35 +197,61 @@ class Grower:
             node[live] = left[at] + (self.data.codes[live, feature[at]] > last[at])
         return node
 
+    def from_parents(self, parents: list[np.ndarray], codes: np.ndarray, node: np.ndarray, chosen: np.ndarray,
+                     grad: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        """Cells of all children, two for each of the split ``parents``: the smaller child's are summed up, the other's are what is left."""
+        pairs = len(parents[0])
+        held = np.bincount(node, minlength=2 * pairs).reshape(-1, 2)
+        small = 2 * np.arange(pairs) + (held[:, 1] < held[:, 0])
+        on = np.flatnonzero(small[node >> 1] == node)
+        out = []
+        for parent, own in zip(parents, self.cells(codes[on], node[on] >> 1, chosen[:1].repeat(pairs, 0), [grad[on], weight[on]]), strict=True):
+            both = np.empty((2 * pairs, parent.shape[1]))
+            both[small] = own.reshape(pairs, -1)
+            both[small ^ 1] = parent - both[small]
+            out.append(both.ravel())
+        return out
+
     def mixed(self, sums: np.ndarray) -> np.ndarray:
         """Whether nodes may hold both labels; known from the sums where values are shares of a label."""
         if not self.per_node:
             return np.ones(len(sums), bool)
         return (sums[:, 0] > 1e-9 * sums[:, 1]) & (sums[:, 0] < (1 - 1e-9) * sums[:, 1])
 
-    def best(self, codes, node, grad, weight, times, n):
-        """For each of ``n`` nodes: the largest gain, its place among feature and code, and grad and weight up to there and in all."""
-        wide, bins = codes.shape[1], self.data.bins
-        at = (codes + (node * (wide * bins))[:, None]).ravel()
-        sums = lambda v: np.bincount(at, np.repeat(v, wide), n * wide * bins).reshape(n, wide, bins)
-        g, h = sums(grad), sums(weight)
-        g_all, h_all = g[:, 0].sum(axis=1), h[:, 0].sum(axis=1)
-        np.cumsum(g, axis=2, out=g)
-        np.cumsum(h, axis=2, out=h)
-        g_rest, h_rest = g_all[:, None, None] - g, h_all[:, None, None] - h
+    def cells(self, codes: np.ndarray, node: np.ndarray, chosen: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+        """Sums of each of ``values`` in one row of cells: for every node its ``chosen`` features, for every feature its codes."""
+        n, wide = chosen.shape
+        ends = np.cumsum(self.sizes[chosen.ravel()])
+        starts = np.append(0, ends[:-1]).reshape(n, wide)
+        at = (codes + starts[node]).ravel()
+        return [np.bincount(at, np.repeat(x, wide), ends[-1]) for x in values]
+
+    def best(self, cells: list[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each node: the largest gain, which of its ``chosen`` features and up to which code, and grad and weight up to there and in all."""
+        n, wide = chosen.shape
+        sizes = self.sizes[chosen.ravel()]
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        firsts = starts[::wide]
+        below = []
+        for sums in map(np.cumsum, cells):
+            before = np.append(0.0, sums)[starts]
+            below.append((sums - np.repeat(before, sizes), sums[ends[::wide] - 1] - before[::wide]))
+        per_node = np.add.reduceat(sizes, np.arange(0, len(sizes), wide))
+        rest = [np.repeat(whole, per_node) - part for part, whole in below]
+        (g, g_all), (h, h_all) = below[:2]
         least = max(self.min_weight, 1e-9)
-        ok = (h >= least) & (h_rest >= least)
+        ok = (h >= least) & (rest[1] >= least)
         if self.min_rows > 1:
-            c = np.cumsum(sums(np.ones(len(node)) if times is None else times), axis=2)
-            ok &= (c >= self.min_rows) & (c[:, :, -1:] - c >= self.min_rows)
+            ok &= (below[2][0] >= self.min_rows - 0.5) & (rest[2] >= self.min_rows - 0.5)
         with np.errstate(divide="ignore", invalid="ignore"):
-            gain = g * g / (h + self.penalty) + g_rest * g_rest / (h_rest + self.penalty)
-        gain = np.where(ok, gain, -np.inf).reshape(n, -1)
-        place = gain.argmax(axis=1)
-        row = np.arange(n)
+            gain = np.where(ok, g * g / (h + self.penalty) + rest[0] * rest[0] / (rest[1] + self.penalty), -np.inf)
+        most = np.maximum.reduceat(gain, firsts)
+        cells = np.flatnonzero(gain == np.repeat(most, per_node))
+        place = cells[np.searchsorted(cells, firsts)]
+        which = np.searchsorted(ends, place, "right")
         own = g_all * g_all / np.maximum(h_all + self.penalty, 1e-300)
-        lower = np.stack([g.reshape(n, -1)[row, place], h.reshape(n, -1)[row, place]], axis=1)
-        return gain[row, place] - own, place, lower, np.stack([g_all, h_all], axis=1)
+        return (most - own, which - np.arange(n) * wide, place - starts[which], np.stack([g[place], h[place]], axis=1), np.stack([g_all, h_all], axis=1))
 
     def trees(self, kind: str, base: float, features: list[str]) -> Trees:
         arrays = [np.concatenate(x) for x in zip(*self.parts, strict=True)]

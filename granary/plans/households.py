@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from granary.functions import derive as d
 from granary.functions.text import repair_label
@@ -16,6 +17,7 @@ from granary.sources.tables import (
     read_survey,
     read_table,
 )
+from granary.streaming.tables import PartitionedTable
 
 # ------------------------------------------------------------------ ingest
 
@@ -134,6 +136,20 @@ def validate_survey_answers(spark: SparkSession, folder: str) -> DataFrame:
             .select("menage", "f.variable", "f.value"))
 
 
+def review_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table of faulty answers that supervisors work through."""
+    schema = T.StructType().add("menage", "long").add("variable", "string").add("value", "double")
+    return PartitionedTable(spark, path, schema, "menage")
+
+
+def write_review_table(spark: SparkSession, folder: str, path: str) -> None:
+    """Put the faulty answers of all current households into the review table at ``path``.
+
+    Readers see the old table until the new one is complete.
+    """
+    review_table(spark, path).replace(validate_survey_answers(spark, folder))
+
+
 # ------------------------------------------------------------------ codebook
 
 

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.sources.tables import SURVEY_SCHEMA
-from granary.streaming.tables import VersionedTable
+from granary.streaming.tables import PartitionedTable
 
-KEPT = ["submission_id", "uploaded_at", "severity", "q1_02"]
+#: Every column of an upload but the key is kept, from the household's latest upload.
+KEPT = [c for c in SURVEY_SCHEMA.names if c != "menage"]
 
-TABLE_SCHEMA = T.StructType([
-    T.StructField("menage", T.LongType()),
-    T.StructField("submission_id", T.LongType()),
-    T.StructField("uploaded_at", T.TimestampType()),
-    T.StructField("severity", T.DoubleType()),
-    T.StructField("q1_02", T.DoubleType()),
+TABLE_SCHEMA = T.StructType(SURVEY_SCHEMA.fields + [
     T.StructField("first_upload", T.TimestampType()),
     T.StructField("submissions", T.ArrayType(T.LongType())),
 ])
@@ -31,7 +27,7 @@ TABLE_SCHEMA = T.StructType([
 
 def as_table_rows(raw: DataFrame) -> DataFrame:
     """Raw uploads in the table's shape (one row per upload)."""
-    return raw.select("menage", *KEPT, F.col("uploaded_at").alias("first_upload"),
+    return raw.select(*SURVEY_SCHEMA.names, F.col("uploaded_at").alias("first_upload"),
                       F.array(F.col("submission_id")).alias("submissions"))
 
 
@@ -42,31 +38,21 @@ def merge_rows(rows: DataFrame) -> DataFrame:
         latest.alias("_l"), F.min("first_upload").alias("first_upload"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("submissions"))))
         .alias("submissions"))
-    return merged.select("menage", *[F.col(f"_l.{c}").alias(c) for c in KEPT],
+    return merged.select(*[F.col("menage") if c == "menage" else F.col(f"_l.{c}").alias(c) for c in SURVEY_SCHEMA.names],
                          "first_upload", "submissions")
 
 
-def merge_batch(table: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """The table after merging a batch of raw uploads.
-
-    The batch is reduced per household before it meets the table, and only the
-    households it touches are recombined; the rest of the table is carried over.
-    """
-    incoming = merge_rows(as_table_rows(batch_raw))
-    touched = incoming.select("menage")
-    untouched = table.join(touched, "menage", "left_anti")
-    hit = table.join(touched, "menage", "left_semi")
-    return untouched.unionByName(merge_rows(hit.unionByName(incoming)))
+def household_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, TABLE_SCHEMA, "menage")
 
 
-def household_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, TABLE_SCHEMA)
+def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> None:
+    """Merge raw uploads into the table at ``path``.
 
-
-def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> int:
-    """Merge raw uploads into the table at ``path``; returns the version written."""
-    table = household_table(spark, path)
-    return table.commit(merge_batch(table.read(), batch_raw), partition_by="menage")
+    The batch is reduced per household before it meets the table, and only the partitions it
+    touches are read and written.
+    """
+    household_table(spark, path).upsert(merge_rows(as_table_rows(batch_raw)), merge_rows)
 
 
 def final_columns(table: DataFrame) -> DataFrame:

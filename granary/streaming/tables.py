@@ -1,4 +1,8 @@
-"""A versioned Parquet table: each commit writes a new version folder.
+"""Parquet tables that jobs update while others read them.
+
+A ``VersionedTable`` is written whole: each commit is a new version folder. A
+``PartitionedTable`` rewrites only the partitions that a batch touches; which folder holds each
+partition is itself a small versioned table, so readers see a batch wholly or not at all.
 
 A version counts once its ``_SUCCESS`` marker exists, so a job stopped mid-write leaves
 an incomplete folder that readers skip, and the retry writes the next version. Nothing
@@ -9,8 +13,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -57,3 +64,54 @@ class VersionedTable:
         writer = (df.repartition(partition_by) if partition_by else df).write
         writer.mode("errorifexists").parquet(target)
         return nxt
+
+
+class PartitionedTable:
+    """A table with a whole-number key, cut into ranges of ``span`` keys.
+
+    A partition holds at most ``span`` distinct keys, however large the table grows. One writer
+    at a time; any number of readers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, span: int = 1_000_000):
+        self.spark, self.path, self.schema, self.key, self.span = spark, path.rstrip("/"), schema, key, span
+        self.places = VersionedTable(spark, f"{self.path}/places", StructType().add("part", "long").add("folder", "string"))
+
+    def part(self) -> F.Column:
+        return F.floor(F.coalesce(F.col(self.key), F.lit(-1)) / self.span).cast("long")
+
+    def folders(self) -> dict[int, str]:
+        """The folder of every partition; one entry each, so small enough for the driver."""
+        return {r["part"]: r["folder"] for r in self.places.read().collect()}
+
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        """The whole table, or some of its partitions."""
+        places = self.folders()
+        folders = [f for p, f in places.items() if parts is None or p in set(parts)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame, parts: list[int] | None = None) -> None:
+        """Put ``rows`` in place of the partitions ``parts`` (all, by default), also where none are left."""
+        folder = f"{self.path}/rows/{uuid4().hex}"
+        part = "_part"
+        rows.select(*self.schema.names, self.part().alias(part)).repartition(part).write.partitionBy(part).parquet(folder)
+        stored = self.spark.read.parquet(folder).select(part).distinct().collect() if rows_exist(self.spark, folder) else []
+        places = {} if parts is None else {p: f for p, f in self.folders().items() if p not in set(parts)}
+        places |= {int(r[part]): f"{folder}/{part}={r[part]}" for r in stored}
+        self.places.commit(self.spark.createDataFrame(list(places.items()), self.places.schema).coalesce(1))
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``rows`` into the partitions they fall in; ``merge`` reduces old and new rows to those that stay."""
+        rows = rows.persist()
+        parts = [r[0] for r in rows.select(self.part()).distinct().collect()]
+        if parts:
+            self.replace(merge(self.read(parts).unionByName(rows)), parts)
+        rows.unpersist()
+
+
+def rows_exist(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned write to ``folder`` left any partition."""
+    fs, hpath, _ = _fs(spark, folder)
+    return any(s.isDirectory() for s in fs.listStatus(hpath))

@@ -49,7 +49,7 @@ def test_a_tree_cut_off_is_the_tree_grown_less_deep(rows):
     x, y, w = rows
     data = bin_features(x)
     deep, flat = (boost(data, y, w, 3, trees=1, depth=d, rows=1.0, columns=1.0) for d in (6, 2))
-    assert np.allclose(next(deep.outputs(x, depth=2)), next(flat.outputs(x)))
+    assert np.allclose(deep.outputs(x, (1, 2))[1], flat.outputs(x)[0])
 
 
 def test_leaves_keep_enough_rows(rows):
