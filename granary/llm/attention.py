@@ -178,11 +178,17 @@ class AttentionModel:
 
     def log_probabilities(self, texts: list[np.ndarray], batch: int = 48) -> np.ndarray:
         """Natural log-probability of every subword of the non-empty texts, one after the other."""
+        return self.spelled(texts, np.ones(len(self.classes), bool), batch)[0]
+
+    def spelled(self, texts: list[np.ndarray], begins: np.ndarray, batch: int = 48) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of every subword, and that of any subword that ``begins`` a word in its place."""
         inputs, targets, _ = windows(texts, self.rows)
-        out = []
+        share = np.bincount(self.classes, np.exp(self.shares) * begins, CLASSES).astype(np.float32)
+        own, new = [], []
         for at in range(0, len(inputs), batch):
             flat = targets[at:at + batch].ravel()
             found = self.forward(inputs[at:at + batch])
             each = found["logits"][np.arange(len(flat)), self.classes[flat]] - found["total"] + self.shares[flat]
-            out.append(each[flat >= 0])
-        return np.concatenate(out)
+            own.append(each[flat >= 0])
+            new.append((np.log(found["odds"] @ share) - found["total"])[flat >= 0])
+        return np.concatenate(own), np.concatenate(new)

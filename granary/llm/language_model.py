@@ -45,6 +45,8 @@ class Cutter:
     def __init__(self, ranks: bytes):
         self.coder, self.end = encoder(ranks)
         self.known: dict[bytes, bytes] = {}
+        #: Subwords that begin a word or end the text; no others start with a space.
+        self.begins = np.array([i == self.end or self.coder.decode_single_token_bytes(i)[:1] == b" " for i in range(self.end + 1)])
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
         """The subwords of each word as the bytes of 16-bit numbers."""
@@ -179,8 +181,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
     With ``c`` a token's count in the training texts, ``N`` all tokens there and ``V`` the
     distinct ones, the base score adds up ``log10((c + 1) / (N + V + 1))``. Counts of up to
     ``most_common`` words go to the tasks; rarer words are joined by Spark. The attention model
-    learns from all training texts. A word's probability is a mixture: ``attention_share`` from the model, the rest from
-    its frequency in the training texts.
+    learns from all training texts; every task of a round trains its own copy, so scores depend a
+    little on how the table is partitioned. A word's probability is a mixture: ``attention_share``
+    from the model, which spells the word and ends it, the rest from its frequency in the training
+    texts. The probabilities of all texts add up to at most 1.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``. Null and
     empty texts consist of their end; repeated rows are scored each on their own.
@@ -206,8 +210,12 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame, r
                 sizes = np.fromiter(map(len, cut), np.int64, len(cut)) // 2
                 pieces = np.frombuffer(b"".join(cut), np.uint16)
                 places = np.append(0, np.cumsum(sizes))
-                spelled = attention.log_probabilities(np.split(pieces, places[starts[1:]]))
-                spelled = np.add.reduceat(spelled, places[:-1]) + np.log(attention_share)
+                spelled, new_word = attention.spelled(np.split(pieces, places[starts[1:]]), cutter.begins)
+                # The next subword begins a word: that ends this one, and is given for the next.
+                new_word = new_word[places[:-1]]
+                ends = np.append(new_word[1:], 0.0)
+                ends[np.append(starts[1:], len(words)) - 1] = 0.0  # nothing follows a text's end
+                spelled = np.add.reduceat(spelled, places[:-1]) - new_word + ends + np.log(attention_share)
                 with np.errstate(divide="ignore"):
                     mixed = np.where(c > 0, np.logaddexp(spelled, np.log((1 - attention_share) * c / max(1, n))), 0)
                 rare = np.split(c == 0, starts[1:])

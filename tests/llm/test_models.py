@@ -1,5 +1,6 @@
 """Language-model scores and neighbour search against plain versions."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -36,6 +37,16 @@ def test_rare_words_are_scored_like_common_ones(spark, monkeypatch):
     assert all(abs(all_common[i] - few[i]) < 1e-4 for i in (1, 2, 3))
 
 
+def test_probabilities_of_all_texts_add_up_to_at_most_one(spark):
+    words = ["a", "ab", "abc", "b"]  # some begin like others
+    texts = [" ".join(t) for n in range(5) for t in itertools.product(words, repeat=n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    training = spark.createDataFrame([(i, "a" if i % 3 else "ab a") for i in range(600)], "doc_id long, text string").coalesce(1)
+    for common in (1000, 1):
+        scores = [r["score"] for r in language_model.score_documents(spark, docs, training, read_model(name=language_model.RANKS_FILE), most_common=common).collect()]
+        assert 0.1 < sum(10**s for s in scores) <= 1.0
+
+
 def test_attention_learns_from_every_text(spark):
     ranks = read_model(name=language_model.RANKS_FILE)
     texts = spark.range(4000).select((F.col("id") % 4096).cast("int").alias("turn"), F.concat(F.lit("text "), "id").cast("binary").alias("raw"))
