@@ -46,13 +46,13 @@ def household_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, TABLE_SCHEMA, "menage")
 
 
-def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> None:
-    """Merge raw uploads into the table at ``path``.
+def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> list[int]:
+    """Merge raw uploads into the table at ``path``; returns the partitions that they touched.
 
     The batch is reduced per household before it meets the table, and only the partitions it
     touches are read and written.
     """
-    household_table(spark, path).upsert(merge_rows(as_table_rows(batch_raw)), merge_rows)
+    return household_table(spark, path).upsert(merge_rows(as_table_rows(batch_raw)), merge_rows)
 
 
 def final_columns(table: DataFrame) -> DataFrame:

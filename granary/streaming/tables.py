@@ -102,13 +102,14 @@ class PartitionedTable:
         places |= {int(r[part]): f"{folder}/{part}={r[part]}" for r in stored}
         self.places.commit(self.spark.createDataFrame(list(places.items()), self.places.schema).coalesce(1))
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``rows`` into the partitions they fall in; ``merge`` reduces old and new rows to those that stay."""
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Merge ``rows`` into the partitions they fall in, which are returned; ``merge`` reduces old and new rows to those that stay."""
         rows = rows.persist()
         parts = [r[0] for r in rows.select(self.part()).distinct().collect()]
         if parts:
             self.replace(merge(self.read(parts).unionByName(rows)), parts)
         rows.unpersist()
+        return parts
 
 
 def rows_exist(spark: SparkSession, folder: str) -> bool:
