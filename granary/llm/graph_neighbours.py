@@ -143,9 +143,9 @@ class SmallWorld:
         return best, near
 
     def search(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Numbers of the nearest ``k`` vectors found for each query, nearest first, filled up with -1."""
+        """Numbers of the best vectors met on the way from each query, at least ``k`` of them, filled up with -1."""
         starts = self.descend(queries, 0)
-        return self.walk(0, queries, starts, max(2 * self.effort, k), len(self.x))[0][:, :k]
+        return self.walk(0, queries, starts, max(2 * self.effort, k), len(self.x))[0]
 
 
 def usable(vector: Column) -> Column:
@@ -159,6 +159,23 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def even(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, each multiplied by a power of two that brings it near length 1; this changes no digit of a cosine."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def best_members(ids: np.ndarray, queries: np.ndarray, found: np.ndarray, points: np.ndarray, members: list[list[int]], k: int) -> pd.DataFrame:
+    """The ``k`` nearest of the vectors that the ``found`` points stand for, by exact cosine and then number, for each query."""
+    score = np.einsum("ijk,ik->ij", points[found], queries)
+    score /= np.sqrt(np.einsum("ij,ij->i", points, points))[found] * np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+    row, col = np.nonzero(found >= 0)
+    own = [members[p] for p in found[row, col].tolist()]
+    sizes = np.fromiter(map(len, own), np.int64, len(own))
+    out = pd.DataFrame({"query_id": np.repeat(ids[row], sizes), "vec_id": [m for some in own for m in some], "score": np.repeat(score[row, col], sizes)})
+    out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return out[out.groupby("query_id").cumcount() < k]
+
+
 def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8192) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries`` by cosine, but never the query itself.
 
@@ -196,16 +213,13 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
                 if not held:
                     continue
                 if graph is None:
-                    exact = np.concatenate(held)
+                    exact = even(np.concatenate(held))
                     graph = SmallWorld(unit(exact))
-                ids = np.array([m[0] for m in part["members"]])
-                out = []
-                for query, q, found in zip(ids, block, graph.search(unit(block), k + 1), strict=True):
-                    for point in found[found >= 0]:
-                        v = exact[point]
-                        score = float(q @ v / (np.sqrt(q @ q) * np.sqrt(v @ v)))
-                        out += [(query, m, score) for m in members[point] if m != query]
-                yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+                ids, queries_ = np.array([m[0] for m in part["members"]]), even(block)
+                found = graph.search(unit(block), k + 1)
+                for at in range(0, len(ids), 128):
+                    some = slice(at, at + 128)
+                    yield best_members(ids[some], queries_[some], found[some], exact, members, k)
 
     found = (stream.repartition("size", "shard").sortWithinPartitions("size", "shard", "kind", "place")
              .mapInPandas(run, "query_id long, vec_id long, score double"))

@@ -78,3 +78,16 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.95 * 150
     assert not [r for r in found if r["query_id"] >= 1000 or r["vec_id"] >= 1000]
     assert graph_neighbours.nearest(spark, rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_rescaled_copies_are_ties(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(900, 12))
+    x[400:460] = x[0] * 2.0 ** draw.integers(-9, 9, 60)[:, None]
+    x[500], x[501] = x[20] * 2.0**660, x[20] * 2.0**-660  # squares of these leave the range of numbers
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for shard in (300, 5000):
+        found = graph_neighbours.nearest(spark, rows.withColumn("members", F.lit(1)), rows.where("vec_id IN (0, 20)"), shard_rows=shard).orderBy("query_id", "rank").collect()
+        assert [r["vec_id"] for r in found[:5]] == [400, 401, 402, 403, 404]
+        assert [r["vec_id"] for r in found[5:7]] == [500, 501]
+        assert all(abs(r["score"] - 1) < 1e-15 for r in found[:7])
