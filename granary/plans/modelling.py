@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from granary.operators import evaluation as ev
 from granary.operators.isotonic import apply_isotonic, fit_isotonic
 from granary.plans import models as md
+from granary.plans.analytic import derive_analytic_table
 from granary.plans.bundles import attributions, model_inputs, save_bundle
 from granary.plans.evaluation import model_comparison
 from granary.plans.explain import importance
@@ -39,9 +41,11 @@ def _scores(name: str, model, frame: DataFrame) -> DataFrame:
 def fit_candidates(spark: SparkSession, folder: str, seed: int = 42, folds: int = 10):
     """The three candidate models and their scores on every split's rows."""
     frame, names = md.training_frame(spark, folder, seed)
-    enet, std, *_ = md.elastic_net_search(spark, folder, frame, names, seed, folds)
-    forest = md.forest_model(spark, folder, frame, names, seed, folds)
-    boosting = md.boosted_model(frame, names, seed)
+    with ThreadPoolExecutor(3) as pool:  # their many small jobs wait on the driver, not on each other
+        logit = pool.submit(md.elastic_net_search, spark, folder, frame, names, seed, folds)
+        forest = pool.submit(md.forest_model, spark, folder, frame, names, seed, folds)
+        boosting = pool.submit(md.boosted_model, frame, names, seed).result()
+        forest, (enet, std, *_) = forest.result(), logit.result()
     scores = (_scores("logit", enet, std).unionByName(_scores("forest", forest, frame))
               .unionByName(_scores("boosting", boosting, frame)))
     return {"logit": enet, "forest": forest, "boosting": boosting}, scores.persist(), frame, names
@@ -105,9 +109,10 @@ def outcome_sensitivity(spark: SparkSession, folder: str, seed: int = 42,
                         folds: int = 10) -> DataFrame:
     """Hold-out AUROC of the elastic-net logit and boosting refitted under each outcome
     definition (each with its own stratified split)."""
-    rows = []
-    for outcome in ("y", "y_strict", "y_large"):
-        frame, names = md.training_frame(spark, folder, seed, outcome=outcome)
+    table = derive_analytic_table(spark, folder).persist()
+
+    def refit(outcome: str) -> tuple:
+        frame, names = md.training_frame(spark, folder, seed, outcome, table)
         prevalence = frame.agg(F.avg("label")).first()[0]
         enet, std, *_ = md.elastic_net_search(spark, folder, frame, names, seed, folds,
                                               outcome=outcome)
@@ -116,7 +121,10 @@ def outcome_sensitivity(spark: SparkSession, folder: str, seed: int = 42,
         for name, model, rows_ in (("logit", enet, std), ("boosting", boosting, frame)):
             hold = _scores(name, model, rows_).filter(F.col("split") == "holdout")
             aucs[name] = ev.auroc_delong(ev.score_counts(hold)).first()["auroc"]
-        rows.append((outcome, float(prevalence), float(aucs["logit"]), float(aucs["boosting"]),
-                     aucs["boosting"] >= aucs["logit"]))
+        return outcome, float(prevalence), float(aucs["logit"]), float(aucs["boosting"]), aucs["boosting"] >= aucs["logit"]
+
+    with ThreadPoolExecutor(3) as pool:
+        rows = list(pool.map(refit, md.OUTCOME_CODES))
+    table.unpersist()
     return spark.createDataFrame(rows, "outcome string, prevalence double, auroc_logit double, "
                                        "auroc_boosting double, boosting_better boolean")

@@ -128,10 +128,11 @@ def design_matrix(table: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     return table.select(*[c for c in table.columns if c not in CATEGORICAL], *dummies)
 
 
-def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: str = "y"):
+def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: str = "y",
+                   table: DataFrame | None = None):
     """(rows with split, weights and features, feature names); ``y`` is the chosen
-    outcome."""
-    table = derive_analytic_table(spark, folder).drop(*OUTCOME_CODES).persist()
+    outcome. ``table`` is the analytic table, if it is at hand."""
+    table = (table or derive_analytic_table(spark, folder).persist()).drop(*OUTCOME_CODES)
     levels = category_levels(table)
     names = feature_names(levels)
     split = stratified_split(spark, folder, seed, outcome)
