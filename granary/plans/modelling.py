@@ -48,7 +48,7 @@ def fit_candidates(spark: SparkSession, folder: str, seed: int = 42, folds: int
         forest, (enet, std, *_) = forest.result(), logit.result()
     scores = (_scores("logit", enet, std).unionByName(_scores("forest", forest, frame))
               .unionByName(_scores("boosting", boosting, frame)))
-    return {"logit": enet, "forest": forest, "boosting": boosting}, scores.persist(), frame, names
+    return {"logit": enet, "forest": forest, "boosting": boosting}, scores.checkpoint(), frame, names
 
 
 def train_select_calibrate(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -78,7 +78,7 @@ def train_bundle(spark: SparkSession, folder: str, out_dir: str | None = None, s
     out = (out_dir or f"{checkpoint_dir(spark)}/bundle-{uuid.uuid4().hex}").rstrip("/")
     frame, names = md.training_frame(spark, folder, seed)
     model = md.boosted_model(frame, names, seed)
-    scores = _scores("boosting", model, frame).persist()
+    scores = _scores("boosting", model, frame).checkpoint()
     calib = fit_isotonic(scores.filter(F.col("split") == "calibration"), "score", "y").persist()
     hold = scores.filter(F.col("split") == "holdout")
     calibrated = apply_isotonic(hold.select("menage", "y", "score"), calib, "score", "cal")
@@ -94,8 +94,7 @@ def train_bundle(spark: SparkSession, folder: str, out_dir: str | None = None, s
                 {"metrics": {k: v for k, v in m.items() if k != "model"}})
     top.select("rank", F.col("term").alias("feature"), F.col("mean_abs").alias("importance")).write.parquet(f"{out}/top_features")
     md.scoring_schema(spark, folder).write.parquet(f"{out}/schema")
-    for rows in (scores, calib, frame):
-        rows.unpersist()
+    calib.unpersist()
     return out
 
 
@@ -119,7 +118,7 @@ def outcome_sensitivity(spark: SparkSession, folder: str, seed: int = 42,
         boosting = md.boosted_model(frame, names, seed)
         aucs = {}
         for name, model, rows_ in (("logit", enet, std), ("boosting", boosting, frame)):
-            hold = _scores(name, model, rows_).filter(F.col("split") == "holdout")
+            hold = _scores(name, model, rows_).filter(F.col("split") == "holdout").checkpoint()
             aucs[name] = ev.auroc_delong(ev.score_counts(hold)).first()["auroc"]
         return outcome, float(prevalence), float(aucs["logit"]), float(aucs["boosting"]), aucs["boosting"] >= aucs["logit"]
 

@@ -26,6 +26,7 @@ from granary.operators.tree_fits import (SEARCH_ROWS, fit_all, fit_forest, label
                                          tree_score)
 from granary.operators.trees import Trees
 from granary.plans.analytic import CATEGORICAL, NUMERIC, derive_analytic_table
+from granary.session import checkpoint_dir
 
 TRAIN_SHARE = 0.7
 # Severity classes counted as insecure under each outcome definition.
@@ -131,7 +132,8 @@ def design_matrix(table: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
 def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: str = "y",
                    table: DataFrame | None = None):
     """(rows with split, weights and features, feature names); ``y`` is the chosen
-    outcome. ``table`` is the analytic table, if it is at hand."""
+    outcome. ``table`` is the analytic table, if it is at hand. The rows are checkpointed, as
+    planning the many steps that follow would otherwise go through all of the survey's each time."""
     table = (table or derive_analytic_table(spark, folder).persist()).drop(*OUTCOME_CODES)
     levels = category_levels(table)
     names = feature_names(levels)
@@ -139,7 +141,8 @@ def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: st
     weights = training_weights(spark, folder, seed, outcome)
     design = design_matrix(table, levels).join(split, "menage").join(weights, "menage", "left")
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(design)
-    return assembled.withColumn("label", F.col("y").cast("double")).persist(), names
+    checkpoint_dir(spark)
+    return assembled.withColumn("label", F.col("y").cast("double")).checkpoint(), names
 
 
 def with_score(model, frame: DataFrame) -> DataFrame:
