@@ -17,7 +17,7 @@ from granary.sources.tables import SURVEY_SCHEMA
 from granary.streaming import households as hs
 from granary.streaming.tables import PartitionedTable
 
-SUMS_SCHEMA = (T.StructType().add("part", "long").add("departement", "int").add("week", "date").add("households", "long")
+SUMS_SCHEMA = (T.StructType().add("part", "long").add("departement", "integer").add("week", "date").add("households", "long")
                .add("weight", "double").add("insecure", "double").add("corrected", "long"))
 
 
