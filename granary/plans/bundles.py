@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.functions.bands import RISK_CUTS, risk_band
+from granary.functions.bands import RISK_CUTS
 from granary.operators import scoring as sc
 from granary.operators.trees import Trees
 from granary.operators.treeshap import leaf_shares, shapley_values
 from granary.plans import models as md
 from granary.plans.analytic import CATEGORICAL
-from granary.plans.scoring import term_labels, upload_lines
 
 NODE_COLUMNS = ("feature", "cut", "left", "value", "cover")
 
@@ -37,9 +36,10 @@ class ModelBundle:
 
 
 def model_inputs(spark: SparkSession, folder: str, frame: DataFrame, names: list[str]) -> DataFrame:
-    """(position, name, group, level, default) per model input; the default is its median over all households.
+    """(position, name, group, level, default) per model input; the default is its median.
 
-    Medians of numeric inputs come from the scoring schema; a dummy's follows from its mean.
+    Medians of numeric inputs come from the scoring schema; a dummy's follows from its mean over
+    ``frame``, the households with a known outcome.
     """
     numeric = {r["column"]: r["default"] for r in md.scoring_schema(spark, folder).filter("kind = 'numeric'").collect()}
     dummies = [n for n in names if n not in numeric]

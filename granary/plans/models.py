@@ -134,15 +134,19 @@ def training_frame(spark: SparkSession, folder: str, seed: int = 42, outcome: st
     """(rows with split, weights and features, feature names); ``y`` is the chosen
     outcome. ``table`` is the analytic table, if it is at hand. The rows are checkpointed, as
     planning the many steps that follow would otherwise go through all of the survey's each time."""
-    table = (table or derive_analytic_table(spark, folder).persist()).drop(*OUTCOME_CODES)
-    levels = category_levels(table)
+    whole = table or derive_analytic_table(spark, folder).persist()
+    rows = whole.drop(*OUTCOME_CODES)
+    levels = category_levels(rows)
     names = feature_names(levels)
     split = stratified_split(spark, folder, seed, outcome)
     weights = training_weights(spark, folder, seed, outcome)
-    design = design_matrix(table, levels).join(split, "menage").join(weights, "menage", "left")
+    design = design_matrix(rows, levels).join(split, "menage").join(weights, "menage", "left")
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(design)
     checkpoint_dir(spark)
-    return assembled.withColumn("label", F.col("y").cast("double")).checkpoint(), names
+    frame = assembled.withColumn("label", F.col("y").cast("double")).checkpoint()
+    if table is None:
+        whole.unpersist()
+    return frame, names
 
 
 def with_score(model, frame: DataFrame) -> DataFrame:
