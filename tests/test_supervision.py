@@ -53,6 +53,11 @@ def test_closest_interviews(spark, odd, block):
         assert found["suspect"] == (match.max() >= 85)
 
 
+def test_comparisons_are_spread_over_tasks(spark, odd):
+    plan = fieldwork.find_copied_interviews(spark, odd)._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_household_alone_has_no_twin():
     alone = pd.DataFrame({"menage": [7], "answers": [[1.0, None]], "block": [0]})
     assert fieldwork._closest(("a", 0, 0), alone)["twin"].isna().all()
