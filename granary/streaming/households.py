@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.sources.tables import SURVEY_SCHEMA
-from granary.streaming.tables import PartitionedTable
+from granary.streaming.tables import FILES_PER_BATCH, PartitionedTable
 
 #: Every column of an upload but the key is kept, from the household's latest upload.
 KEPT = [c for c in SURVEY_SCHEMA.names if c != "menage"]
@@ -62,7 +62,7 @@ def final_columns(table: DataFrame) -> DataFrame:
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, table_path: str,
-                        checkpoint: str, files_per_batch: int = 1):
+                        checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Stream Parquet upload files from ``source_dir`` into the household table.
 
     Progress (which files were read) lives in ``checkpoint``; each micro-batch is an

@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Most files that a stream reads at a time. Every batch rewrites the partitions it touches, so
+#: files that are already waiting are taken together.
+FILES_PER_BATCH = 1000
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 

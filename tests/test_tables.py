@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from granary.plans import households as hh
 from granary.sources.households import latest_per_household
 from granary.sources.tables import SURVEY_SCHEMA, read_survey
-from granary.streaming.households import TABLE_SCHEMA, as_table_rows, merge_rows
+from granary.streaming.households import TABLE_SCHEMA, as_table_rows, household_table, merge_rows, start_ingest_stream
 from granary.streaming.tables import PartitionedTable
 
 
@@ -76,3 +76,12 @@ def test_household_tables(spark, odd, tmp_path):
     assert held.filter("weight > 0").count() == 0
     assert good.count() + held.count() == read_survey(spark, odd).select("menage").distinct().count()
     assert os.path.isdir(tables["households"])
+
+
+def test_waiting_files_are_merged_together(spark, odd, tmp_path):
+    raw = read_survey(spark, odd)
+    raw.repartition(6).write.parquet(str(tmp_path / "source"))
+    start_ingest_stream(spark, str(tmp_path / "source"), str(tmp_path / "table"), str(tmp_path / "progress")).awaitTermination()
+    table = household_table(spark, str(tmp_path / "table"))
+    assert table.places.current_version() == 0  # one batch
+    assert rows(table.read()) == rows(latest_per_household(raw))
