@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from granary.functions.derive import outcome_flag
 from granary.sources.tables import SURVEY_SCHEMA
 from granary.streaming import households as hs
-from granary.streaming.tables import PartitionedTable
+from granary.streaming.tables import FILES_PER_BATCH, PartitionedTable
 
 SUMS_SCHEMA = (T.StructType().add("part", "long").add("departement", "integer").add("week", "date").add("households", "long")
                .add("weight", "double").add("insecure", "double").add("corrected", "long"))
@@ -32,7 +32,7 @@ def weekly_sums(households: DataFrame, part: F.Column) -> DataFrame:
         F.sum(F.col("weight") * known).alias("insecure"), F.count_if(F.size("submissions") > 1).alias("corrected"))
 
 
-def start_weekly_stream(spark: SparkSession, source_dir: str, path: str, checkpoint: str, files_per_batch: int = 1):
+def start_weekly_stream(spark: SparkSession, source_dir: str, path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Stream uploads from ``source_dir`` into the tables under ``path`` until every file present at the start is read."""
     def merge(batch: DataFrame, _batch_id: int) -> None:
         parts = hs.upsert(spark, f"{path}/households", batch)
