@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 from granary.operators import scoring as sc
 from granary.sources.tables import SCORE_UPLOADS_SCHEMA
+from granary.streaming.tables import FILES_PER_BATCH
 
 OUTPUT = ["upload_id", "line_no", "ref_menage", "risk", "band"]
 
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, bundle: sc.Bundle,
-                         sink_dir: str, checkpoint: str, files_per_batch: int = 1):
+                         sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     stream = (spark.readStream.schema(SCORE_UPLOADS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     unique = stream.dropDuplicates(["upload_id", "line_no"])
