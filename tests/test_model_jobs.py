@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.operators.logit_search import auroc
+from granary.operators.ranking import column_medians
 from granary.operators.tree_fits import SEARCH_BINS, Sample, search_trees
 from granary.operators.trees import bin_features, random_forest
 from granary.plans import modelling, models, rebalancing
@@ -67,3 +68,18 @@ def test_rebalancing_and_outcomes(spark, folder):
     rows = {r["outcome"]: r for r in modelling.outcome_sensitivity(spark, folder, folds=3).collect()}
     assert rows["y_strict"]["prevalence"] < rows["y"]["prevalence"] < rows["y_large"]["prevalence"]
     assert all(r["boosting_better"] == (r["auroc_boosting"] >= r["auroc_logit"]) for r in rows.values())
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 1001, 3000])
+def test_column_medians(spark, n):
+    draw = np.random.default_rng(n)
+    columns = {"even": draw.normal(size=n), "few": draw.integers(0, 2, n).astype(float), "skewed": np.exp(3 * draw.normal(size=n)).round(1)}
+    rows = [tuple(map(float, r)) + (None,) for r in zip(*columns.values())] + [(None,) * 4]
+    table = spark.createDataFrame(rows, "even double, few double, skewed double, none double")
+    assert column_medians(table, table.columns) == pytest.approx({c: np.median(v) for c, v in columns.items()}, rel=1e-15)
+
+
+def test_training_rows_are_stored_not_checkpointed(spark, folder):
+    frame, names = models.training_frame(spark, folder)
+    assert frame.inputFiles() and all(f.endswith(".parquet") for f in frame.inputFiles())
+    assert frame.select("features").first()["features"].size == len(names)
