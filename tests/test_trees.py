@@ -11,7 +11,7 @@ import pytest
 
 from granary.operators.logit_search import auroc
 from granary.operators.trees import bin_features, boost, random_forest
-from granary.operators.treeshap import leaf_shares, shapley_values
+from granary.operators.treeshap import alike, leaf_shares, shapley_values
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,9 @@ def test_attributions_add_up_and_are_quick(rows):
     phi = shapley_values(x[:200], leaves, x.shape[1])
     assert (time.thread_time() - began) / 200 < 0.01
     assert np.allclose(phi.sum(axis=1) + leaves.base, trees.margin(x[:200]))
+
+
+def test_rows_between_the_same_cuts_are_looked_up_together():
+    x = np.array([[0.0, 5.0], [0.5, 7.0], [2.0, 5.0], [1.0, 9.0]])
+    one, kind = alike(x, np.array([[0, 1]]), np.array([[-np.inf, -np.inf]]), np.array([[1.0, np.inf]]))
+    assert len(one) == 2 and kind.tolist() == [0, 0, 1, 0]
