@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from granary.operators import ranking
 from granary.operators.logit_search import auroc
 from granary.operators.ranking import column_medians
 from granary.operators.tree_fits import SEARCH_BINS, Sample, search_trees
@@ -79,6 +80,12 @@ def test_column_medians(spark, n):
     assert column_medians(table, table.columns) == pytest.approx({c: np.median(v) for c, v in columns.items()}, rel=1e-15)
 
 
+def test_medians_hold_when_the_drawn_rows_miss_them(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "around_median", lambda values: (5.0, 6.0))
+    table = spark.range(1, 102).select(F.col("id").cast("double").alias("high"), (-F.col("id")).cast("double").alias("low"))
+    assert column_medians(table, table.columns) == {"high": 51.0, "low": -51.0}
+
+
 def test_training_rows_are_stored_not_checkpointed(spark, folder):
     frame, names = models.training_frame(spark, folder)
     assert frame.inputFiles() and all(f.endswith(".parquet") for f in frame.inputFiles())
