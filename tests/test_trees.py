@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import time
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -103,6 +104,18 @@ def test_attributions_add_up_and_are_quick(rows):
     assert np.allclose(phi.sum(axis=1) + leaves.base, trees.margin(x[:200]))
 
 
+def test_attributions_of_many_rows_are_quick_and_the_same_without_tables(rows):
+    x, y, w = rows
+    leaves = leaf_shares(boost(bin_features(x), y, w, 4, trees=100, depth=5))
+    began = time.thread_time()
+    phi = shapley_values(x, leaves, x.shape[1])
+    took = time.thread_time() - began
+    began = time.thread_time()
+    slow = shapley_values(x, replace(leaves, trees=[None] * len(leaves.trees)), x.shape[1])
+    assert took < (time.thread_time() - began) / 3
+    assert np.allclose(phi, slow, atol=1e-12)
+
+
 def test_rows_between_the_same_cuts_are_looked_up_together():
     x = np.array([[0.0, 5.0], [0.5, 7.0], [2.0, 5.0], [1.0, 9.0]])
     one, kind = alike(x, np.array([[0, 1]]), np.array([[-np.inf, -np.inf]]), np.array([[1.0, np.inf]]))
