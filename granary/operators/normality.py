@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _N = NormalDist()
+#: Leading bits of a hash by which rows are counted before some of them are drawn.
+HASH_BITS = 14
 
 # Royston's polynomial coefficients, lowest power first: the corrections of the two
 # outermost weights in u = 1/√n, then the p-value approximations in n (small samples)
@@ -81,12 +83,16 @@ def _test(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def shapiro_wilk(long: DataFrame, max_n: int = 5000, seed: int = 42) -> DataFrame:
     """Per variable of ``long`` (menage, variable, value): W, p and normal = p > 0.05 on
-    the ``max_n`` rows with the smallest seeded hash. Spark keeps the top rows per
-    variable with a partial limit before the shuffle, so only ``max_n`` rows per
-    variable move."""
-    keyed = long.withColumn("_h", F.xxhash64("menage", "variable", F.lit(seed)))
+    the ``max_n`` rows with the smallest seeded hash. Counts per stretch of hashes tell
+    how far these reach, so that only little more than ``max_n`` rows per variable are
+    sorted. ``long`` is read twice."""
+    keyed = long.withColumn("_h", F.xxhash64("menage", "variable", F.lit(seed))).withColumn("_part", F.shiftright("_h", 64 - HASH_BITS))
+    before = Window.partitionBy("variable").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    reach = (keyed.groupBy("variable", "_part").agg(F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+             .filter(F.col("_before") < max_n).groupBy("variable").agg(F.max("_part").alias("_last")))
     order = Window.partitionBy("variable").orderBy("_h", "menage")
-    sample = keyed.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= max_n)
+    near = keyed.join(F.broadcast(reach), "variable").filter(F.col("_part") <= F.col("_last"))
+    sample = near.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= max_n)
     out = sample.select("variable", "value").groupBy("variable").applyInPandas(
         _test, "variable string, n long, w double, p_value double")
     return out.withColumn("normal", F.col("p_value") > 0.05)

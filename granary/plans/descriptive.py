@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from granary.functions import derive as d
 from granary.operators import describe as ds
+from granary.session import stored
 from granary.sources.households import current_households, with_current
 from granary.sources.tables import INCOME_COLUMNS
 
@@ -205,6 +206,6 @@ def shapiro_wilk(spark: SparkSession, folder: str, max_n: int = 5000,
     size is the test's own limit; each sample is tested in one pandas call."""
     from granary.operators.normality import shapiro_wilk as sw
 
-    hh = current_households(spark, folder, SHAPIRO_COLUMNS)
+    hh = stored(current_households(spark, folder, SHAPIRO_COLUMNS))
     long = ds.unpivot_values(hh, {v: F.col(v) for v in SHAPIRO_COLUMNS}, keep=["menage"])
     return sw(long, max_n=max_n, seed=seed)
