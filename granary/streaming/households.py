@@ -46,13 +46,22 @@ def household_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, TABLE_SCHEMA, "menage")
 
 
+def unseen(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """(menage) of the table-shaped uploads ``rows`` that change the household ``table``: all but repeated submissions."""
+    held = table.select("menage", F.col("uploaded_at").alias("_last"), F.col("submission_id").alias("_id"),
+                        F.col("first_upload").alias("_first"), F.col("submissions").alias("_held"))
+    repeated = (F.array_contains("_held", F.col("submission_id")) & (F.col("uploaded_at") >= F.col("_first"))
+                & (F.struct("uploaded_at", "submission_id") <= F.struct("_last", "_id")))
+    return rows.select("menage", "uploaded_at", "submission_id").join(held, "menage", "left").where(
+        ~F.coalesce(repeated, F.lit(False))).select("menage")
+
+
 def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> list[int]:
     """Merge raw uploads into the table at ``path``; returns the partitions that they touched.
 
-    The batch is reduced per household before it meets the table, and only the partitions it
-    touches are read and written.
+    Only partitions in which an upload changes a household are merged and written.
     """
-    return household_table(spark, path).upsert(merge_rows(as_table_rows(batch_raw)), merge_rows)
+    return household_table(spark, path).upsert(as_table_rows(batch_raw), merge_rows, unseen)
 
 
 def final_columns(table: DataFrame) -> DataFrame:

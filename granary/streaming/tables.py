@@ -98,21 +98,35 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, parts: list[int] | None = None) -> None:
         """Put ``rows`` in place of the partitions ``parts`` (all, by default), also where none are left."""
+        self.write(rows.repartition(self.part()), parts)
+
+    def write(self, rows: DataFrame, parts: list[int] | None) -> None:
+        """:meth:`replace` for rows that lie together by key already."""
         folder = f"{self.path}/rows/{uuid4().hex}"
         part = "_part"
-        rows.select(*self.schema.names, self.part().alias(part)).repartition(part).write.partitionBy(part).parquet(folder)
+        rows.select(*self.schema.names, self.part().alias(part)).write.partitionBy(part).parquet(folder)
         stored = self.spark.read.parquet(folder).select(part).distinct().collect() if rows_exist(self.spark, folder) else []
         places = {} if parts is None else {p: f for p, f in self.folders().items() if p not in set(parts)}
         places |= {int(r[part]): f"{folder}/{part}={r[part]}" for r in stored}
         self.places.commit(self.spark.createDataFrame(list(places.items()), self.places.schema).coalesce(1))
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Merge ``rows`` into the partitions they fall in, which are returned; ``merge`` reduces old and new rows to those that stay."""
-        rows = rows.persist()
-        parts = [r[0] for r in rows.select(self.part()).distinct().collect()]
-        if parts:
-            self.replace(merge(self.read(parts).unionByName(rows)), parts)
-        rows.unpersist()
+    def touched(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self.part()).distinct().collect()]
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+               news: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> list[int]:
+        """Merge ``rows`` into the partitions they fall in, which are returned.
+
+        ``merge`` reduces old and new rows to those that stay, by key. They are brought together by
+        ranges of the key, which serves both the merge and the writing. ``news`` picks from (rows,
+        table) the rows that change the table; partitions without any are not written again.
+        """
+        parts = self.touched(rows)
+        changed = self.touched(news(rows, self.read(parts))) if news and parts else parts
+        if changed:
+            if len(changed) < len(parts):
+                rows = rows.where(self.part().isin(changed))
+            self.write(merge(self.read(changed).unionByName(rows).repartitionByRange(self.key)), changed)
         return parts
 
 

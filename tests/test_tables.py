@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from granary.plans import households as hh
 from granary.sources.households import latest_per_household
 from granary.sources.tables import SURVEY_SCHEMA, read_survey
-from granary.streaming.households import TABLE_SCHEMA, as_table_rows, household_table, merge_rows, start_ingest_stream
+from granary.streaming.households import TABLE_SCHEMA, as_table_rows, household_table, merge_rows, start_ingest_stream, upsert
 from granary.streaming.tables import PartitionedTable
 
 
@@ -85,3 +85,13 @@ def test_waiting_files_are_merged_together(spark, odd, tmp_path):
     table = household_table(spark, str(tmp_path / "table"))
     assert table.places.current_version() == 0  # one batch
     assert rows(table.read()) == rows(latest_per_household(raw))
+
+
+def test_a_repeated_batch_writes_nothing(spark, odd, tmp_path):
+    raw, path = read_survey(spark, odd), str(tmp_path / "households")
+    parts = upsert(spark, path, raw)
+    before = household_table(spark, path).folders()
+    assert parts and sorted(upsert(spark, path, raw.filter("commune < 600"))) and household_table(spark, path).folders() == before
+    later = raw.limit(1).withColumn("uploaded_at", F.expr("uploaded_at + INTERVAL 900 DAYS")).withColumn("severity", F.lit(4.0))
+    upsert(spark, path, later)
+    assert household_table(spark, path).folders() != before
