@@ -1,4 +1,4 @@
-"""Logits fitted on sums over all rows, and the split of the rows that they learn from."""
+"""Logits fitted on sums over all rows, and the split and sample of the rows that they learn from."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.operators.logit import feature_scale, fit_logit, loss_sums, unscaled
+from granary.operators.tree_fits import labelled_sample
 from granary.plans.models import split_of
 
 
@@ -52,3 +53,10 @@ def test_split_takes_households_in_the_order_of_their_hash(spark, n):
         first = int(len(own) * 0.7 + 0.5)
         second = (len(own) - first) // 2
         assert own["split"].tolist() == ["train"] * first + ["calibration"] * second + ["holdout"] * (len(own) - first - second)
+
+
+def test_rows_without_a_household_are_drawn_one_by_one(made):
+    rows = made[3].withColumn("menage", F.when(F.col("menage") < 300, F.col("menage")))
+    drawn = labelled_sample(rows, None, 300)
+    new = len(drawn.y) - sum(np.isin(drawn.x[:, 0], made[0][:300, 0]))
+    assert 130 < new < 270
