@@ -53,6 +53,28 @@ def test_a_tree_cut_off_is_the_tree_grown_less_deep(rows):
     assert np.allclose(deep.outputs(x, (1, 2))[1], flat.outputs(x)[0])
 
 
+def test_log_odds_are_the_sum_of_the_leaves_that_a_row_reaches(rows):
+    x, y, w = rows
+    model = boost(bin_features(x), y, w, 4, trees=60, depth=5, rate=0.1)
+    x = np.vstack([x, x])  # more rows than one block
+    assert np.allclose(model.margin(x), model.base + model.outputs(x)[0].sum(axis=0), rtol=0, atol=1e-12)
+    assert model.margin(x[:0]).shape == (0,)
+    stump = boost(bin_features(x[:, -1:]), np.tile(y, 2), np.tile(w, 2), 4, trees=3)  # a constant feature has no split
+    assert np.allclose(stump.margin(x[:, -1:]), stump.base + stump.value.sum(), rtol=0, atol=1e-12)
+
+
+def test_many_rows_are_scored_fast(rows):
+    x, y, w = rows
+    model = boost(bin_features(x), y, w, 4, trees=300, depth=5)
+    many = np.tile(x, (7, 1))
+    seconds = {}
+    for way in (model.margin, model.total):
+        start = time.perf_counter()
+        way(many)
+        seconds[way.__name__] = time.perf_counter() - start
+    assert seconds["margin"] < 0.7 * seconds["total"]
+
+
 def test_leaves_keep_enough_rows(rows):
     x, y, _ = rows
     model = random_forest(bin_features(x), y, np.ones(len(y)), 2, trees=20, per_node=2, min_rows=10)
