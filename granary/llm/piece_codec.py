@@ -10,9 +10,10 @@ import math
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import count
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from granary.llm.common import read_table
+from granary.llm.common import read_table, slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -29,7 +30,6 @@ CHUNK = re.compile(" +[^ ]*")
 CACHED_CHUNKS = 400_000
 SHORT = 32
 UNKNOWN = "\ufffe"
-LAST = 2**64 - 1
 MIXER, PLACES = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 NEVER = 2**31 - 1
 
@@ -40,8 +40,7 @@ class PieceCodec:
     The merges of a word are tried one after the other, and each try is skipped with
     probability ``dropout``. The draws follow from a hash of seed, text and the word's place
     in it, so every occurrence has its own, the same on every machine and in every run; with
-    ``dropout`` 0 the segmentation is the model's own. Segmentations are remembered by word
-    and skipped tries.
+    ``dropout`` 0 the segmentation is the model's own, which is remembered by word.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
@@ -55,7 +54,7 @@ class PieceCodec:
         self.ranks = {own.id_to_piece(i): rank for rank, i in enumerate(self.by_rank.tolist())}
         merges = sorted((self.ids[piece[:k]] << 32 | self.ids[piece[k:]], rank) for piece, rank in self.ranks.items()
                         for k in range(1, len(piece)) if piece[:k] in self.ids and piece[k:] in self.ids)
-        self.pairs, self.pair_ranks = (np.array(x, np.int64) for x in zip(*merges, strict=True))
+        self.pairs, self.pair_ranks = (np.array(x, t) for x, t in zip(zip(*merges, strict=True), (np.int64, np.int32), strict=True))
         self.bytes = {int(own.id_to_piece(i)[3:-1], 16): i for i in ids if own.is_byte(i)}
         self.letters = np.full(0x110000, -1, np.int32)
         self.letters[:128] = [self.bytes[c] for c in range(128)]  # unless there is a piece
@@ -70,7 +69,7 @@ class PieceCodec:
             self.raw[i] = bytes([value])
         self.dropout, self.seed = dropout, seed
         self.log_keep = math.log1p(-dropout) if dropout < 1 else -math.inf
-        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
+        self.forget()
 
     def gaps(self, keys: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """Number of tries before the next skip, drawn for each key and turn."""
@@ -131,7 +130,7 @@ class PieceCodec:
         """Rank of the piece that each pair merges into; ``NEVER`` where there is none."""
         key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.pair_ranks[at], np.int32(NEVER))
 
     def segment_all(self, chunks: list[str]) -> list[bytes]:
         """``segment`` for many short chunks at once, each result as the bytes of its int32 numbers."""
@@ -153,7 +152,7 @@ class PieceCodec:
         masks, tries, step = np.array(skipped, np.uint64), np.zeros(len(chunks), np.int64), 0
         agenda = self.rank_of(parts[:, :-1], parts[:, 1:])
         out, live = parts.copy(), np.arange(len(chunks))
-        columns = np.arange(width + 2)
+        columns = np.arange(width + 1, dtype=np.int32)
         while len(live):
             at = agenda.argmin(axis=1)
             row = np.arange(len(live))
@@ -166,12 +165,11 @@ class PieceCodec:
             dropped = masks & np.uint64(1) > 0
             masks, step = masks >> np.uint64(1), step + 1
             agenda[row[dropped], at[dropped]] = NEVER
+            beyond = columns > np.where(dropped, width, at).astype(np.int32)[:, None]
+            np.copyto(parts[:, :-1], parts[:, 1:], where=beyond[:, :-1])
+            np.copyto(agenda[:, :-1], agenda[:, 1:], where=beyond[:, :-2])
             row, at, best = row[~dropped], at[~dropped], best[~dropped]
-            moved = columns + (columns > at[:, None])
-            parts[row[:, None], columns[:-2]] = parts[row[:, None], moved[:, :-2]]
-            parts[row, -1] = -1
-            agenda[row[:, None], columns[:-3]] = agenda[row[:, None], moved[:, :-3]]
-            agenda[row, -1] = NEVER
+            parts[row, -1], agenda[row, -1] = -1, NEVER
             parts[row, at] = self.by_rank[best]
             agenda[row, at] = self.rank_of(parts[row, at], parts[row, at + 1])
             left = at > 0
@@ -186,16 +184,38 @@ class PieceCodec:
         ids, tries = self.tried(chunk, [t for t in range(mask.bit_length()) if mask >> t & 1])
         return array("i", ids).tobytes(), tries
 
-    def look_up(self, wanted: list[tuple[str, int]]) -> list[tuple[bytes, int]]:
-        """Pieces and number of tries for each short chunk and mask of skipped tries."""
-        known = self.known
-        new = sorted(set(wanted).difference(known), key=lambda x: (len(x[0]), x))
-        known.update((x, self.packed(*x)) for x in new if x[1] > LAST)
-        new = [x for x in new if x[1] <= LAST]
-        for at in range(0, len(new), 3000):
-            some = new[at:at + 3000]
-            known.update(zip(some, self.tried_all(*map(list, zip(*some, strict=True))), strict=True))
-        return [known[x] for x in wanted]
+    def cut(self, chunks: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Pieces and number of tries of short chunks, those of like length together."""
+        out, tries = [b""] * len(chunks), np.zeros(len(chunks), np.int64)
+        order = np.argsort(np.fromiter(map(len, chunks), np.int64, len(chunks)), kind="stable")
+        for at in range(0, len(order), 3000):
+            own = order[at:at + 3000]
+            found = self.tried_all([chunks[i] for i in own.tolist()], skipped[own].tolist())
+            for i, (ids, _) in zip(own.tolist(), found, strict=True):
+                out[i] = ids
+            tries[own] = [n for _, n in found]
+        return out, tries
+
+    def numbered(self, chunks: list[str]) -> np.ndarray:
+        """The number of each short chunk in ``words``; new ones are cut with all their merges."""
+        if len(self.words) > CACHED_CHUNKS:
+            self.forget()
+        number = np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.words)))[::-1]
+        if new:
+            pieces, tries = self.cut(new, np.zeros(len(new), np.uint64))
+            self.words += new
+            self.pieces += pieces
+            self.tries = np.append(self.tries, tries)
+        return number
+
+    def forget(self) -> None:
+        """Start with no remembered words."""
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.words: list[str] = []
+        self.pieces: list[bytes] = []
+        self.tries = np.zeros(0, np.int64)
 
     def encode_all(self, texts: list[str], variant: int | np.ndarray = 0) -> list[np.ndarray]:
         """Piece numbers of whole texts (with the model's leading space), none for an empty one.
@@ -203,30 +223,39 @@ class PieceCodec:
         ``variant``, one for all or one for each text, takes part in the draws of skipped merges.
         """
         cut = [CHUNK.findall(" " + text) if text else [] for text in texts]
-        chunks, sizes = [c for own in cut for c in own], np.fromiter(map(len, cut), np.int64, len(cut))
+        chunks, sizes = list(chain.from_iterable(cut)), np.fromiter(map(len, cut), np.int64, len(cut))
         ends = np.cumsum(sizes)
         places = np.arange(len(chunks)) - np.repeat(ends - sizes, sizes)
         keys = np.repeat(np.broadcast_to(np.asarray(variant), len(texts)).astype(np.uint64), sizes)
         keys = (keys ^ np.uint64(xxh64_intdigest(b"", self.seed))) + places.astype(np.uint64) * np.uint64(PLACES)
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
         short = np.fromiter(map(len, chunks), np.int64, len(chunks)) <= SHORT
-        out = [b""] * len(chunks)
-        for i in np.flatnonzero(~short).tolist():
-            out[i] = array("i", self.segment(chunks[i], self.skips(keys[i]) if self.dropout else ())).tobytes()
-        live, at, turn = np.flatnonzero(short), np.full(int(short.sum()), -1), 0
-        wanted = [(chunks[i], 0) for i in live.tolist()]
-        while len(live):
-            found = self.look_up(wanted)
-            for i, (ids, _) in zip(live.tolist(), found, strict=True):
-                out[i] = ids
-            if not self.dropout:
-                break
-            at = at + 1 + self.gaps(keys[live], np.array([turn]))
-            on = np.flatnonzero(at < np.fromiter((tries for _, tries in found), np.int64, len(found)))
-            live, at, turn = live[on], at[on], turn + 1
-            wanted = [(wanted[k][0], wanted[k][1] | 1 << t) for k, t in zip(on.tolist(), at.tolist(), strict=True)]
-        return [np.frombuffer(b"".join(out[b - n:b]), np.int32) for b, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+        live, alone = np.flatnonzero(short), np.flatnonzero(~short).tolist()
+        word = self.numbered(chunks if not alone else [chunks[i] for i in live.tolist()])
+        found, which = self.pieces.copy(), np.zeros(len(chunks), np.int64)
+        which[live] = word
+        if self.dropout:
+            tries, skipped, at = self.tries[word], np.zeros(len(live), np.uint64), np.full(len(live), -1)
+            for turn in count():
+                at = at + 1 + self.gaps(keys[live], np.array([turn]))
+                alone += live[(at < tries) & (at >= 64)].tolist()
+                on = np.flatnonzero((at < tries) & (at < 64))
+                if not len(on):
+                    break
+                live, word, at = live[on], word[on], at[on]
+                skipped = skipped[on] | np.uint64(1) << at.astype(np.uint64)
+                order = np.lexsort((skipped, word))  # occurrences that skip the same tries of a word are cut once
+                first = np.append(True, (np.diff(word[order]) != 0) | (np.diff(skipped[order]) != 0))
+                kind = np.empty(len(order), np.int64)
+                kind[order] = np.cumsum(first) - 1
+                one = order[first]
+                pieces, tries = self.cut([self.words[i] for i in word[one].tolist()], skipped[one])
+                which[live], tries = len(found) + kind, tries[kind]
+                found += pieces
+        for i in alone:
+            which[i] = len(found)
+            found.append(array("i", self.segment(chunks[i], self.skips(keys[i]) if self.dropout else ())).tobytes())
+        which = which.tolist()
+        return [np.frombuffer(b"".join(map(found.__getitem__, which[b - n:b])), np.int32) for b, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
@@ -252,8 +281,7 @@ def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model, dropout, seed)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in slices(whole, about=1 << 22):  # words that skip the same tries are cut once in each
                 texts = batch.column("text").to_pylist()
                 found = codec.encode_all(texts, batch.column("variant").to_numpy())
                 sizes = np.fromiter(map(len, found), np.int32, len(found))
