attribution_importance: parse and align upload lines once

Symptom: attributions read the shuffled upload lines twice and parsed the CSV text of every line twice, once for the mean of each term and once for the contributions.
Evidence: over 90,000 lines two stages took 10 and 15 CPU seconds, both parsing the same lines; 13 MB were shuffled and 25 MB read from the shuffle.
Fix: linear_attributions stores the aligned numbers of each line once; the means and the contributions read them from there.
Effect: at 1 GB of input CPU 666 -> 507 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.09 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 103 -> 69 MB; at 6 GB of input CPU 2099 -> 1567 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.52 GB, longest task 67 -> 69 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 677 -> 512 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -9,6 +9,7 @@ from granary.functions.bands import BAND_NAMES, risk_band
 from granary.functions.termnames import CODED_GROUPS, group_name, readable_name
 from granary.operators import scoring as sc
 from granary.plans.households import code_labels
+from granary.session import stored
 from granary.sources.tables import read_table
 
 LINES_PER_TASK = 200_000
@@ -76,9 +77,14 @@ def score_form_requests(spark: SparkSession, folder: str, version: str = "v1") -
 
 
 def linear_attributions(spark: SparkSession, folder: str, version: str = "v1") -> DataFrame:
-    """phi = coefficient × (x − mean x) per line and term."""
+    """phi = coefficient × (x − mean x) per line and term.
+
+    The means and the contributions both need every line's features, so these are stored once:
+    parsing and aligning the text costs far more than reading the numbers again.
+    """
     bundle = sc.load_bundle(spark, folder, version)
-    aligned = sc.align_uploads(upload_lines(spark, folder), bundle)
+    aligned = stored(sc.align_uploads(upload_lines(spark, folder), bundle).select(
+        "upload_id", "line_no", *[t.name for t in bundle.terms]))
     return sc.with_contributions(aligned, bundle).select(
         "upload_id", "line_no", F.explode("contributions").alias("c")).select(
         "upload_id", "line_no", "c.term", "c.value", "c.phi")

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from granary.plans import scoring
+from granary.sources.tables import MODEL_TERMS_SCHEMA, SCORE_UPLOADS_SCHEMA
 
 BANDS = [(0.08, "low"), (0.14, "moderate"), (0.23, "high")]
 
@@ -116,3 +117,22 @@ def test_csv_fields_keep_quotes_commas_and_empty_fields(spark):
     row = df.select(csv_header(F.col("h")).alias("h"), csv_fields(F.col("l")).alias("l")).first()
     assert row.h == ["a", "b", "c"]
     assert row.l == ["", "x", 'q, "r"', ""]
+
+
+def test_attributions_parse_every_line_once(spark, tmp_path):
+    # made-up upload: a repeated line, a missing line, a missing line number, a short line
+    header = "age,zone,size"
+    lines = [(1, 1, "40,2,3"), (1, 1, "40,2,3"), (1, 2, None), (1, None, "x,2.0,5"), (2, 1, "30")]
+    spark.createDataFrame([(u, n, None, header, line) for u, n, line in lines], SCORE_UPLOADS_SCHEMA).write.parquet(
+        str(tmp_path / "score_uploads.parquet"))
+    spark.createDataFrame([("v1", "intercept", None, None, 0.5, None, 0.0), ("v1", "age", None, None, 0.1, 35.0, 0.0),
+                           ("v1", "zone_2", "zone", "2", -1.0, None, 0.0), ("v1", "size", None, None, 2.0, None, 0.0)],
+                          MODEL_TERMS_SCHEMA).write.parquet(str(tmp_path / "model_terms.parquet"))
+    got = scoring.linear_attributions(spark, str(tmp_path))
+    values = {(1, 1): (40, 1, 3), (1, 2): (35, 0, 0), (1, None): (35, 1, 5), (2, 1): (30, 0, 0)}
+    want = {}
+    for i, (term, coefficient) in enumerate([("age", 0.1), ("zone_2", -1.0), ("size", 2.0)]):
+        mean = sum(v[i] for v in values.values()) / len(values)
+        want |= {(*key, term): (v[i], pytest.approx(coefficient * (v[i] - mean))) for key, v in values.items()}
+    assert {(r.upload_id, r.line_no, r.term): (r.value, r.phi) for r in got.collect()} == want
+    assert "regexp_extract_all" not in got._jdf.queryExecution().optimizedPlan().toString()
