@@ -61,7 +61,7 @@ def upsert(spark: SparkSession, path: str, batch_raw: DataFrame) -> list[int]:
 
     Only partitions in which an upload changes a household are merged and written.
     """
-    return household_table(spark, path).upsert(as_table_rows(batch_raw), merge_rows, unseen)
+    return household_table(spark, path).upsert(as_table_rows(batch_raw), merge_rows, unseen, ["uploaded_at", "submission_id"])
 
 
 def final_columns(table: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,15 +115,24 @@ class PartitionedTable:
         return [r[0] for r in rows.select(self.part()).distinct().collect()]
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
-               news: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> list[int]:
+               news: Callable[[DataFrame, DataFrame], DataFrame] | None = None, compared: Sequence[str] = ()) -> list[int]:
         """Merge ``rows`` into the partitions they fall in, which are returned.
 
         ``merge`` reduces old and new rows to those that stay, by key. They are brought together by
         ranges of the key, which serves both the merge and the writing. ``news`` picks from (rows,
-        table) the rows that change the table; partitions without any are not written again.
+        table) the rows that change the table; partitions without any are not written again. Of
+        ``rows`` it gets the key and the columns ``compared``.
         """
-        parts = self.touched(rows)
-        changed = self.touched(news(rows, self.read(parts))) if news and parts else parts
+        if news:
+            # a stream's batch is read with all its columns at every use, so these few are kept meanwhile
+            keys = rows.select(self.key, *compared).persist(StorageLevel.DISK_ONLY)
+            try:
+                parts = self.touched(keys)
+                changed = self.touched(news(keys, self.read(parts))) if parts else parts
+            finally:
+                keys.unpersist()
+        else:
+            parts = changed = self.touched(rows)
         if changed:
             if len(changed) < len(parts):
                 rows = rows.where(self.part().isin(changed))

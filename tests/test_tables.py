@@ -95,3 +95,17 @@ def test_a_repeated_batch_writes_nothing(spark, odd, tmp_path):
     later = raw.limit(1).withColumn("uploaded_at", F.expr("uploaded_at + INTERVAL 900 DAYS")).withColumn("severity", F.lit(4.0))
     upsert(spark, path, later)
     assert household_table(spark, path).folders() != before
+
+
+def test_a_repeated_batch_is_read_once(spark, odd, tmp_path):
+    raw, path = read_survey(spark, odd), str(tmp_path / "households")
+    upsert(spark, path, raw)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        read.add(1)
+        return True
+
+    parts = upsert(spark, path, raw.where(F.udf(counted, "boolean").asNondeterministic()("menage")))
+    assert sorted(parts) == sorted(household_table(spark, path).folders())
+    assert read.value == raw.count()
