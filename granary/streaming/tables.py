@@ -106,9 +106,8 @@ class PartitionedTable:
         folder = f"{self.path}/rows/{uuid4().hex}"
         part = "_part"
         rows.select(*self.schema.names, self.part().alias(part)).write.partitionBy(part).parquet(folder)
-        stored = self.spark.read.parquet(folder).select(part).distinct().collect() if rows_exist(self.spark, folder) else []
         places = {} if parts is None else {p: f for p, f in self.folders().items() if p not in set(parts)}
-        places |= {int(r[part]): f"{folder}/{part}={r[part]}" for r in stored}
+        places |= {p: f"{folder}/{part}={p}" for p in written_parts(self.spark, folder, part)}
         self.places.commit(self.spark.createDataFrame(list(places.items()), self.places.schema).coalesce(1))
 
     def touched(self, rows: DataFrame) -> list[int]:
@@ -140,7 +139,8 @@ class PartitionedTable:
         return parts
 
 
-def rows_exist(spark: SparkSession, folder: str) -> bool:
-    """Whether a partitioned write to ``folder`` left any partition."""
+def written_parts(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The partitions that a write to ``folder``, partitioned by ``column``, left there; none if it had no rows."""
     fs, hpath, _ = _fs(spark, folder)
-    return any(s.isDirectory() for s in fs.listStatus(hpath))
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [int(n.removeprefix(f"{column}=")) for n in names if n.startswith(f"{column}=")]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from granary.plans import households as hh
 from granary.sources.households import latest_per_household
@@ -109,3 +111,16 @@ def test_a_repeated_batch_is_read_once(spark, odd, tmp_path):
     parts = upsert(spark, path, raw.where(F.udf(counted, "boolean").asNondeterministic()("menage")))
     assert sorted(parts) == sorted(household_table(spark, path).folders())
     assert read.value == raw.count()
+
+
+def test_written_rows_are_not_read_back(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path / "counts"), StructType().add("id", "long").add("n", "long"), "id", span=10)
+    paths, parquet = [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda self, *p, **o: paths.extend(p) or parquet(self, *p, **o))
+        table.replace(spark.createDataFrame([(None, 1), (3, 2), (12, 3), (13, 4)], table.schema))
+        table.replace(spark.createDataFrame([(14, 5)], table.schema), [-1, 1])
+        table.replace(spark.createDataFrame([], table.schema), [7])
+    assert not [p for p in paths if "/rows/" in p]
+    assert sorted(table.folders()) == [0, 1]
+    assert sorted(map(tuple, table.read().collect())) == [(3, 2), (14, 5)]
